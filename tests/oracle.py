@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 from collections import Counter
 
@@ -48,3 +50,11 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False):
             extra = list((a - b).items())[:5]
             missing = list((b - a).items())[:5]
             raise AssertionError(f"only in Spark: {extra}; only in DuckDB: {missing}")
+
+
+def physical_plan(df) -> str:
+    """The formatted physical plan that ``explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
