@@ -52,9 +52,9 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False):
             raise AssertionError(f"only in Spark: {extra}; only in DuckDB: {missing}")
 
 
-def physical_plan(df) -> str:
-    """The formatted physical plan that ``explain`` prints."""
+def physical_plan(df, mode: str = "formatted") -> str:
+    """The physical plan that ``explain`` prints."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
