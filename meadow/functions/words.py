@@ -31,6 +31,19 @@ def letters_in(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("bigint"), lambda acc, w: acc + F.length(w))
 
 
+def line_letters(line: Column | str) -> Column:
+    """Total code-point length of the tokens of ``line``, without building the tokens.
+
+    Joining a line's tokens with single spaces gives the line without its
+    trailing spaces, so the tokens' lengths add up to that length minus one
+    space between each pair of tokens. This stays inside whole-stage codegen,
+    unlike a higher-order function over the token array.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    count = F.size(split_words(line))
+    return F.when(count > 0, F.length(F.rtrim(line)) - (count - 1)).otherwise(0).cast("bigint")
+
+
 # DuckDB spelling of the same tokenizer, for SQL checks of the word jobs.
 DUCKDB_SPLIT_WORDS = (
     "CASE WHEN line = '' THEN [''] "

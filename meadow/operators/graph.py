@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 100_000
+_RANKS = "page string, rank double"
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ class PageRank:
         self.spark.createDataFrame([(t,)], "iteration int").write.mode("append").parquet(
             f"{self.state_dir}/progress"
         )
-        return self.spark.read.parquet(self._round_path(t))
+        return self.spark.read.schema(_RANKS).parquet(self._round_path(t))
 
     def run(self, edges: DataFrame) -> DataFrame:
         """Run (or finish) all rounds over ``edges`` (``src``, ``dst``); return the final ranks."""
@@ -186,7 +187,7 @@ class PageRank:
         with no shuffle and no sort; only the share table moves. Lost cache
         blocks are rebuilt from the short lineage (scan, parse, distinct).
         """
-        unique = distinct_edges(edges)
+        unique = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
         sources = (
             unique.groupBy("src")
             .agg(F.count(F.lit(1)).alias("out_degree"))
@@ -199,6 +200,7 @@ class PageRank:
             .sortWithinPartitions("src", "salt")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         salted.count()  # build the cache now, so every round's plan sees its partitioning
+        unique.unpersist()
         return salted, sources
 
     def _step(self, salted: DataFrame, sources: DataFrame, ranks: DataFrame) -> DataFrame:

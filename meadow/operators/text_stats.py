@@ -15,16 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from meadow.functions.words import letters_in, split_words
+from meadow.functions.words import line_letters, split_words
 
 
 def line_totals(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per line with its token count ``words`` and total token length ``letters``."""
-    words = split_words(F.col(line_col))
     return lines.select(
         *keep,
-        F.size(words).cast("bigint").alias("words"),
-        letters_in(words).alias("letters"),
+        F.size(split_words(F.col(line_col))).cast("bigint").alias("words"),
+        line_letters(F.col(line_col)).alias("letters"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,9 @@ def specimen_csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.complete_rows(_typed(spark, data_dir), (*MEASURES, "species"))
+    """Complete, labelled rows, parsed once and kept for the passes of a model fit."""
+    rows = features.complete_rows(_typed(spark, data_dir), (*MEASURES, "species"))
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def csv_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,8 @@ def csv_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     label index and a decision tree on the training rows, writes the scored
     test rows and the four metrics, and returns the scored rows.
     """
-    sided = features.hash_split(_usable(spark, data_dir), ["file_name", "line_no"], seed=SEED)
+    rows = _usable(spark, data_dir)
+    sided = features.hash_split(rows, ["file_name", "line_no"], seed=SEED)
     train = sided.where(F.col("side") == "train").drop("side")
     test = sided.where(F.col("side") == "test").drop("side")
     fitted = classification.fit_classifier(train, MEASURES, "species", algorithm="tree", seed=SEED)
@@ -66,6 +70,7 @@ def csv_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/scored",
     )
     written(spark, classification.classification_metrics(result), f"{folder}/metrics")
+    rows.unpersist()
     return result.drop("label_index", "prediction")
 
 
@@ -85,4 +90,6 @@ def csv_kmeans_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = fitted.transform(rows).select(
         "file_name", "line_no", "species", F.col("cluster").cast("int").alias("cluster")
     )
-    return written(spark, assigned, f"{folder}/assignments")
+    result = written(spark, assigned, f"{folder}/assignments")
+    rows.unpersist()
+    return result
