@@ -178,6 +178,17 @@ def kmeans_species_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.contingency(_assign(fitted, rows), "species")
 
 
+def kmeans_without_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clustering job with the species index left out of the vector.
+
+    Clusters then come from the four measurements alone, so comparing them
+    with species says how well the measurements separate the species.
+    """
+    rows = _cluster_input(spark, data_dir)
+    fitted = clustering.kmeans_pipeline(MEASURES, label="species", include_label=False).fit(rows)
+    return _assign(fitted, rows)
+
+
 def kmeans_definition_save_reload_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the unfitted pipeline, refuse a plain second save, overwrite, reload and fit."""
     folder = job_folder(spark, "kmeans_definition")

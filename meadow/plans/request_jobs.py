@@ -73,6 +73,14 @@ def request_bytes_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests per site and hour of request time (UTC hours), in batch."""
+    unique = _requests(spark, data_dir).select("request_id", "site_name", "requested_at").distinct()
+    return unique.groupBy("site_name", F.window("requested_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+
+
 _UNIQUE = "(SELECT DISTINCT * FROM site_requests)"
 
 # DuckDB statements stating what the request jobs return.
@@ -95,3 +103,8 @@ REQUEST_BYTES_TOTAL_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM (SELECT DISTINCT request_id, bytes FROM site_requests)
 """
+
+HOURLY_REQUESTS_SQL = """
+SELECT site_name, date_trunc('hour', requested_at) AS window_start, CAST(count(DISTINCT request_id) AS BIGINT) AS requests
+FROM site_requests GROUP BY 1, 2
+"""

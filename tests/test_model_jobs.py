@@ -160,3 +160,15 @@ def test_contingency_adds_up(spark, odd_dir):
     sizes = {r.cluster: r.rows for r in jobs.kmeans_cluster_sizes(spark, odd_dir).collect()}
     per_cluster = {r.cluster: r.total for r in table.groupBy("cluster").agg(F.sum("rows").alias("total")).collect()}
     assert per_cluster == sizes
+
+
+def test_kmeans_without_label_uses_four_slots(spark, odd_dir):
+    rows, _ = jobs._fit_clusters(spark, odd_dir)
+    assigned = jobs.kmeans_without_label(spark, odd_dir)
+    assert assigned.count() == jobs._cluster_input(spark, odd_dir).count()
+    purity = (
+        assigned.groupBy("cluster", "species").count()
+        .groupBy("cluster").agg(F.max("count").alias("top"), F.sum("count").alias("n"))
+        .agg(F.sum("top") / F.sum("n")).first()[0]
+    )
+    assert purity >= 0.8

@@ -16,6 +16,7 @@ CHECKED = [
     ("requests_per_site", jobs.REQUESTS_PER_SITE_SQL),
     ("bytes_by_site", jobs.BYTES_BY_SITE_SQL),
     ("request_bytes_total", jobs.REQUEST_BYTES_TOTAL_SQL),
+    ("hourly_requests", jobs.HOURLY_REQUESTS_SQL),
 ]
 
 
