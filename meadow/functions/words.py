@@ -26,22 +26,28 @@ def split_words(line: Column | str) -> Column:
     )
 
 
-def letters_in(words: Column) -> Column:
-    """Total code-point length of an array of tokens, as a 64-bit sum."""
-    return F.aggregate(words, F.lit(0).cast("bigint"), lambda acc, w: acc + F.length(w))
+def word_count(line: Column | str) -> Column:
+    """Number of tokens of ``line`` without building them.
 
+    After trailing spaces are trimmed, every remaining space separates two
+    tokens, so the count is the number of spaces plus one; an empty line has
+    one (empty) token and a line of only spaces has none.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    trimmed = F.rtrim(line)
+    spaces = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit("")))
+    return (
+        F.when(line == "", F.lit(1))
+        .when(trimmed == "", F.lit(0))
+        .otherwise(spaces + 1)
+        .cast("bigint")
+    )
 
-def line_letters(line: Column | str) -> Column:
-    """Total code-point length of the tokens of ``line``, without building the tokens.
 
-    Joining a line's tokens with single spaces gives the line without its
-    trailing spaces, so the tokens' lengths add up to that length minus one
-    space between each pair of tokens. This stays inside whole-stage codegen,
-    unlike a higher-order function over the token array.
-    """
+def letter_count(line: Column | str) -> Column:
+    """Total code-point length of the tokens of ``line``: every character but the spaces."""
     line = F.col(line) if isinstance(line, str) else line
-    count = F.size(split_words(line))
-    return F.when(count > 0, F.length(F.rtrim(line)) - (count - 1)).otherwise(0).cast("bigint")
+    return F.length(F.replace(line, F.lit(" "), F.lit(""))).cast("bigint")
 
 
 # DuckDB spelling of the same tokenizer, for SQL checks of the word jobs.

@@ -1,9 +1,10 @@
 """Word statistics over a corpus of lines.
 
-Tokens follow :func:`meadow.functions.words.split_words`. Per-line totals are
-computed from the token array without exploding it, so corpus-wide and
-per-document statistics aggregate one row per line; only the operators that
-report individual tokens explode lines into words. All grouping uses Spark's
+Tokens follow :func:`meadow.functions.words.split_words`. Per-line word and
+letter totals are computed by string arithmetic on the line, without building
+the token array, so corpus-wide and per-document statistics aggregate one row
+per line inside whole-stage codegen; only the operators that report
+individual tokens split and explode lines into words. All grouping uses Spark's
 partial (map-side) aggregation, so a hot document or a very frequent word is
 combined inside each task before the shuffle.
 """
@@ -15,15 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from meadow.functions.words import line_letters, split_words
+from meadow.functions.words import letter_count, split_words, word_count
 
 
 def line_totals(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per line with its token count ``words`` and total token length ``letters``."""
     return lines.select(
         *keep,
-        F.size(split_words(F.col(line_col))).cast("bigint").alias("words"),
-        line_letters(F.col(line_col)).alias("letters"),
+        word_count(F.col(line_col)).alias("words"),
+        letter_count(F.col(line_col)).alias("letters"),
     )
 
 

@@ -103,3 +103,15 @@ def test_frequent_words_on_skewed_rows(spark):
     assert rows["hot"] == 90
     assert all(rows[f"v{i}"] in (42, 43) for i in range(7))
     assert not any(w.startswith("w") for w in rows)
+
+
+@pytest.mark.parametrize("line", ["a  b ", " a", "", "    ", "a\tb", "\t", "a \t", "x,y. z!", "é  \U0001F600 "])
+def test_counts_without_tokens_agree_with_tokens(spark, line):
+    from meadow.functions.words import letter_count, word_count
+
+    df = spark.createDataFrame([(line,)], "line string")
+    row = df.select(
+        word_count("line").alias("n"), letter_count("line").alias("l"), split_words("line").alias("w")
+    ).first()
+    assert row.n == len(row.w)
+    assert row.l == sum(len(w) for w in row.w)
