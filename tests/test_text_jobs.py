@@ -115,3 +115,14 @@ def test_counts_without_tokens_agree_with_tokens(spark, line):
     ).first()
     assert row.n == len(row.w)
     assert row.l == sum(len(w) for w in row.w)
+
+
+def test_text_files_feed_the_word_jobs(spark, tmp_path):
+    from meadow.sources.text import read_lines
+
+    # made-up document written by the test
+    (tmp_path / "doc.md").write_text("a  b \n\n   \nccc\n")
+    lines = read_lines(spark, str(tmp_path / "doc.md"))
+    assert [r.line for r in lines.collect()] == ["a  b ", "", "   ", "ccc"]
+    row = text_stats.word_length_stats(lines).first()
+    assert (row.words, row.letters) == (5, 5)
