@@ -175,3 +175,28 @@ DISTINCT_MEASUREMENTS_SQL = f"""
 SELECT {', '.join(MEASURES)}, species, CAST(count(*) AS BIGINT) AS rows
 FROM specimens GROUP BY {', '.join(MEASURES)}, species
 """
+
+# Column types of the six source tables, in table order, for the profile statement.
+_SOURCE_TYPES = {
+    "specimens": _SPECIMEN_TYPES,
+    "specimen_csv": (("file_name", "string"), ("line_no", "int"), ("line", "string")),
+    "doc_lines": (("doc_name", "string"), ("line_no", "bigint"), ("line", "string")),
+    "link_lines": (("file_name", "string"), ("line_no", "bigint"), ("line", "string")),
+    "site_directory": (("site_name", "string"), ("url", "string")),
+    "site_requests": (
+        ("request_id", "bigint"),
+        ("site_name", "string"),
+        ("path", "string"),
+        ("bytes", "bigint"),
+        ("requested_at", "timestamp"),
+        ("logged_at", "timestamp"),
+    ),
+}
+
+ALL_TABLES_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {i + 1} AS position, '{c}' AS column_name, '{ty}' AS data_type, "
+    f"CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count({c}) AS BIGINT) AS nulls, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM {t}"
+    for t, columns in _SOURCE_TYPES.items()
+    for i, (c, ty) in enumerate(columns)
+)

@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from meadow.operators import persistence
-from meadow.plans import model_jobs
+from meadow.plans import model_jobs, request_jobs, specimen_jobs, text_jobs
 from meadow.session import job_folder
 from meadow.streaming import jobs
 from meadow.streaming.runner import latest_per_key, table_stream
@@ -81,3 +81,11 @@ def streaming_specimen_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/checkpoint",
     )
     return spark.read.parquet(f"{folder}/scored")
+
+
+# DuckDB statements stating what each stream's table holds once all rows have arrived.
+STREAMING_SPECIES_COUNTS_SQL = specimen_jobs.SPECIES_COUNTS_SQL
+STREAMING_WORD_COUNTS_SQL = f"SELECT word, occurrences FROM ({text_jobs.WORD_LENGTH_TOTALS_SQL})"
+STREAMING_WORD_LENGTH_AVERAGE_SQL = text_jobs.WORD_LENGTH_AVERAGE_SQL
+STREAMING_SITE_URL_LOOKUP_SQL = request_jobs.SITE_URL_LOOKUP_SQL
+STREAMING_HOURLY_REQUESTS_SQL = request_jobs.HOURLY_REQUESTS_SQL

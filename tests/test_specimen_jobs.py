@@ -23,6 +23,7 @@ CHECKED = [
     ("specimens_rebuilt_from_rows", jobs.SPECIMENS_REBUILT_FROM_ROWS_SQL),
     ("describe_by_species", jobs.DESCRIBE_BY_SPECIES_SQL),
     ("distinct_measurements", jobs.DISTINCT_MEASUREMENTS_SQL),
+    ("all_tables_profile", jobs.ALL_TABLES_PROFILE_SQL),
 ]
 
 
