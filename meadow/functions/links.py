@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The whitespace characters that separate fields (those of the regex class \s).
+WHITESPACE = " \t\n\r\f\u000b"
+
 
 def link_fields(line: Column) -> Column:
     """Maximal runs of non-whitespace in ``line``; surrounding whitespace ignored."""
-    return F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), r"\s+")
+    return F.split(F.trim(line, F.lit(WHITESPACE)), r"[ \t\n\r\f\x0B]+")
