@@ -226,6 +226,17 @@ class PageRank:
         )
 
 
+def round_summary(trace: DataFrame) -> DataFrame:
+    """Pages ranked and total rank in each round of a PageRank trace.
+
+    Ranks are never normalised and pages without outgoing edges pass nothing
+    on, so the total shows how much rank the graph loses round by round.
+    """
+    return trace.groupBy("iteration").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank")
+    )
+
+
 def pagerank(
     spark: SparkSession,
     edges: DataFrame,

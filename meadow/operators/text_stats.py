@@ -60,6 +60,14 @@ def word_totals(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def length_distribution(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Number of tokens of each length (in code points) and their share of all tokens."""
+    words = lines.select(F.explode(split_words(F.col(line_col))).alias("word"))
+    counts = words.groupBy(F.length("word").alias("length")).agg(F.count(F.lit(1)).alias("tokens"))
+    everything = Window.partitionBy()
+    return counts.withColumn("share", F.col("tokens") / F.sum("tokens").over(everything))
+
+
 def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Occurrence count of each distinct token."""
     words = lines.select(F.explode(split_words(F.col(line_col))).alias("word"))

@@ -84,6 +84,11 @@ def pagerank_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def pagerank_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages ranked and total rank after each of the ten rounds (round 0 included)."""
+    return graph.round_summary(_run(spark, data_dir).trace())
+
+
 def top_ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty highest-ranked pages after ten rounds, with their position."""
     ranks = _run(spark, data_dir).final_ranks()
@@ -152,3 +157,10 @@ TOP_RANKED_PAGES_SQL = (
     + " SELECT CAST(row_number() OVER (ORDER BY rank DESC, page) AS INTEGER) AS position, page, rank"
     + " FROM r10 ORDER BY rank DESC, page LIMIT 20"
 )
+
+PAGERANK_ROUND_SUMMARY_SQL = (
+    _pagerank_rounds_sql()
+    + " SELECT iteration, CAST(count(*) AS BIGINT) AS pages, sum(rank) AS total_rank FROM ("
+    + " UNION ALL ".join(f"SELECT CAST({t} AS INTEGER) AS iteration, page, rank FROM r{t}" for t in range(11))
+    + ") GROUP BY iteration"
+)

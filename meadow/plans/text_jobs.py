@@ -62,6 +62,11 @@ def frequent_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_stats.frequent_words(_lines(spark, data_dir).select("line"), support=0.01)
 
 
+def word_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each length and their share of the corpus."""
+    return text_stats.length_distribution(_lines(spark, data_dir).select("line"))
+
+
 _TOKENS = f"SELECT doc_name, line_no, unnest({DUCKDB_SPLIT_WORDS}) AS word FROM doc_lines"
 
 # DuckDB statements stating what the word jobs return, over a view named doc_lines.
@@ -98,3 +103,9 @@ FROM (SELECT DISTINCT doc_name FROM doc_lines) d
 LEFT JOIN ({_TOKENS}) t ON t.doc_name = d.doc_name
 GROUP BY d.doc_name
 """
+
+WORD_LENGTH_DISTRIBUTION_SQL = f"""
+SELECT CAST(length(word) AS INTEGER) AS length, CAST(count(*) AS BIGINT) AS tokens,
+       count(*) / sum(count(*)) OVER () AS share
+FROM ({_TOKENS}) GROUP BY length(word)
+"""

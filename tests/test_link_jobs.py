@@ -20,6 +20,7 @@ CHECKED = [
     ("pagerank_ten_rounds", jobs.PAGERANK_TEN_ROUNDS_SQL),
     ("pagerank_trace", jobs.PAGERANK_TRACE_SQL),
     ("pagerank_resumable", jobs.PAGERANK_TEN_ROUNDS_SQL),
+    ("pagerank_round_summary", jobs.PAGERANK_ROUND_SUMMARY_SQL),
 ]
 
 

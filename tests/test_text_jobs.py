@@ -79,6 +79,12 @@ def test_by_document_matches_duckdb(spark, odd_dir):
     )
 
 
+def test_length_distribution_matches_duckdb(spark, odd_dir):
+    assert_same_rows(
+        text_jobs.word_length_distribution(spark, odd_dir), text_jobs.WORD_LENGTH_DISTRIBUTION_SQL, odd_dir
+    )
+
+
 def test_distinct_word_estimate_within_bound(spark, small_dir):
     exact = len(duckdb_rows(text_jobs.WORD_LENGTH_TOTALS_SQL, small_dir))
     estimate = text_jobs.distinct_word_estimate(spark, small_dir).first()[0]
