@@ -171,7 +171,7 @@ class PageRank:
                 ranks = self._commit_round(0, sources.select(F.col("src").alias("page"), F.lit(1.0).alias("rank")))
                 last = 0
             else:
-                ranks = self.spark.read.parquet(self._round_path(last))
+                ranks = self.spark.read.schema(_RANKS).parquet(self._round_path(last))
             for t in range(last + 1, self.iterations + 1):
                 ranks = self._commit_round(t, self._step(salted, sources, ranks))
         finally:
@@ -216,11 +216,11 @@ class PageRank:
         )
 
     def final_ranks(self) -> DataFrame:
-        return self.spark.read.parquet(self._round_path(self.iterations))
+        return self.spark.read.schema(_RANKS).parquet(self._round_path(self.iterations))
 
     def trace(self) -> DataFrame:
         """Ranks of every finished round: ``iteration, page, rank``."""
-        rounds = self.spark.read.parquet(f"{self.state_dir}/ranks")
+        rounds = self.spark.read.schema(f"{_RANKS}, iteration int").parquet(f"{self.state_dir}/ranks")
         return rounds.where(F.col("iteration") <= self.iterations).select(
             F.col("iteration").cast("int").alias("iteration"), "page", "rank"
         )

@@ -57,6 +57,13 @@ def test_chain_vanishes(spark, scratch_dir):
     assert rounds[3] == {}
 
 
+def test_rounds_after_the_graph_empties(spark, scratch_dir):
+    rounds = _rounds(spark, scratch_dir, [("a", "b"), ("b", "c")], 5)
+    assert rounds[3] == rounds[4] == rounds[5] == {}
+    final = graph.PageRank(spark, f"{scratch_dir}/pr", iterations=5).final_ranks()
+    assert final.count() == 0 and final.columns == ["page", "rank"]
+
+
 def test_self_loop_and_repeated_edges(spark, scratch_dir):
     rounds = _rounds(spark, scratch_dir, [("a", "a"), ("a", "b"), ("a", "b"), ("b", "a")], 1)
     assert rounds[1] == pytest.approx({"a": 1.425, "b": 0.575})
