@@ -6,7 +6,9 @@ does; loading returns the same stages with all their settings.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import SparkSession
 
 
 def save(stage: Pipeline | PipelineModel, path: str, overwrite: bool = False) -> str:
@@ -23,3 +25,12 @@ def load_pipeline(path: str) -> Pipeline:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether an MLlib stage has been saved at ``path`` (its metadata is readable)."""
+    try:
+        spark.read.text(f"{path}/metadata").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True

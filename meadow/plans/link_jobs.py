@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meadow.operators import graph
-from meadow.session import job_folder
+from meadow.session import input_folder, job_folder
 from meadow.sources.links import parse_links
 from meadow.tables import read_table, table_path
 
@@ -52,8 +50,8 @@ def distinct_page_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.distinct_page_estimate(_edges(spark, data_dir))
 
 
-def _run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> graph.PageRank:
-    job = graph.PageRank(spark, job_folder(spark, "pagerank", run_id))
+def _run(spark: SparkSession, data_dir: str) -> graph.PageRank:
+    job = graph.PageRank(spark, job_folder(spark, "pagerank"))
     job.run(_edges(spark, data_dir))
     return job
 
@@ -77,8 +75,8 @@ def pagerank_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     Starting the job again for the same input resumes from the last finished
     round recorded in the shared folder instead of starting over.
     """
-    run_id = "resumable-" + hashlib.sha256(table_path(data_dir, "link_lines").encode()).hexdigest()[:16]
-    job = _run(spark, data_dir, run_id)
+    job = graph.PageRank(spark, input_folder(spark, "pagerank_resumable", table_path(data_dir, "link_lines")))
+    job.run(_edges(spark, data_dir))
     out = f"{job.state_dir}/final"
     job.final_ranks().write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadow.operators import classification, clustering, features, persistence
-from meadow.session import job_folder
+from meadow.session import input_folder, job_folder
 from meadow.tables import read_table
 
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -57,7 +57,8 @@ def categorical_feature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.categorical_slots(spark, _specimens(spark, data_dir), (*MEASURES, "bloom_count"))
 
 
-def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def split_usable(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test specimens: complete, labelled rows split 70/30 by id."""
     usable = features.complete_rows(_specimens(spark, data_dir), (*MEASURES, "species"))
     sided = features.hash_split(usable, ["specimen_id"], seed=SEED)
     train = sided.where(F.col("side") == "train").drop("side")
@@ -65,8 +66,9 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def _fit(spark: SparkSession, data_dir: str, algorithm: str):
-    train, test = _split(spark, data_dir)
+def fit_species_classifier(spark: SparkSession, data_dir: str, algorithm: str):
+    """Fit the tree or forest on training specimens; returns it and its scored test rows."""
+    train, test = split_usable(spark, data_dir)
     fitted = classification.fit_classifier(train, MEASURES, "species", algorithm=algorithm, seed=SEED)
     scored = fitted.score(fitted.index_labels(test))
     return fitted, scored
@@ -76,7 +78,7 @@ _SCORED_COLUMNS = ("specimen_id", "species", "label_index", "prediction", "predi
 
 
 def _classify(spark: SparkSession, data_dir: str, algorithm: str, job: str) -> DataFrame:
-    _, scored = _fit(spark, data_dir, algorithm)
+    _, scored = fit_species_classifier(spark, data_dir, algorithm)
     return written(spark, scored.select(*_SCORED_COLUMNS), job_folder(spark, job))
 
 
@@ -92,19 +94,19 @@ def species_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, weighted F1, precision and recall of the tree on held-out specimens."""
-    _, scored = _fit(spark, data_dir, "tree")
+    _, scored = fit_species_classifier(spark, data_dir, "tree")
     return classification.classification_metrics(scored)
 
 
 def forest_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same four metrics for the ten-tree forest."""
-    _, scored = _fit(spark, data_dir, "forest")
+    _, scored = fit_species_classifier(spark, data_dir, "forest")
     return classification.classification_metrics(scored)
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest metrics side by side on one split and label index."""
-    train, test = _split(spark, data_dir)
+    train, test = split_usable(spark, data_dir)
     tree = classification.fit_classifier(train, MEASURES, "species", algorithm="tree", seed=SEED)
     forest = classification.fit_classifier(train, MEASURES, "species", algorithm="forest", seed=SEED)
     indexed = tree.index_labels(test)
@@ -117,30 +119,39 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the tree's impurity reduction owed to each measurement."""
-    train, _ = _split(spark, data_dir)
+    train, _ = split_usable(spark, data_dir)
     fitted = classification.fit_classifier(train, MEASURES, "species", algorithm="tree", seed=SEED)
     return classification.feature_importances(spark, fitted)
 
 
 def tree_leaf_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf reached by held-out specimens, with its rule and size."""
-    fitted, scored = _fit(spark, data_dir, "tree")
+    fitted, scored = fit_species_classifier(spark, data_dir, "tree")
     segments = classification.leaf_segments(spark, fitted, scored)
     return segments.withColumnRenamed("predicted_label", "predicted_species")
 
 
+def tree_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the fitted tree scorer for the specimens in ``data_dir`` is saved."""
+    return f"{input_folder(spark, 'species_tree_model', data_dir)}/model"
+
+
+def save_tree_model(spark: SparkSession, data_dir: str) -> str:
+    """Fit the tree scorer on the training specimens and save it; returns its path."""
+    fitted, _ = fit_species_classifier(spark, data_dir, "tree")
+    return persistence.save(fitted.scorer, tree_model_path(spark, data_dir), overwrite=True)
+
+
 def tree_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted tree scorer, load it back and score every complete specimen."""
-    fitted, _ = _fit(spark, data_dir, "tree")
-    folder = job_folder(spark, "tree_model_batch_scoring")
-    persistence.save(fitted.scorer, f"{folder}/model")
-    scorer = persistence.load_model(f"{folder}/model")
+    scorer = persistence.load_model(save_tree_model(spark, data_dir))
     complete = features.complete_rows(_specimens(spark, data_dir), MEASURES)
     scored = scorer.transform(complete).select("specimen_id", "prediction", "predicted_species")
-    return written(spark, scored, f"{folder}/scored")
+    return written(spark, scored, job_folder(spark, "tree_model_batch_scoring"))
 
 
-def _cluster_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specimens with all four measurements and a species: the rows clustering uses."""
     return features.complete_rows(_specimens(spark, data_dir), (*MEASURES, "species"))
 
 
@@ -148,33 +159,34 @@ def _assign(fitted, rows: DataFrame) -> DataFrame:
     return fitted.transform(rows).select("specimen_id", "species", F.col("cluster").cast("int").alias("cluster"))
 
 
-def _fit_clusters(spark: SparkSession, data_dir: str):
-    rows = _cluster_input(spark, data_dir)
+def fit_species_clusters(spark: SparkSession, data_dir: str):
+    """Fit the label-index, normalise and k-means pipeline; returns it and its input rows."""
+    rows = cluster_input(spark, data_dir)
     fitted = clustering.kmeans_pipeline(MEASURES, label="species").fit(rows)
     return fitted, rows
 
 
 def specimen_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete, labelled specimen assigned to one of three k-means clusters."""
-    fitted, rows = _fit_clusters(spark, data_dir)
+    fitted, rows = fit_species_clusters(spark, data_dir)
     return written(spark, _assign(fitted, rows), job_folder(spark, "specimen_kmeans"))
 
 
 def kmeans_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates of the three centres in the normalised five-slot space."""
-    fitted, _ = _fit_clusters(spark, data_dir)
+    fitted, _ = fit_species_clusters(spark, data_dir)
     return clustering.cluster_centers(spark, fitted, CLUSTER_FEATURES)
 
 
 def kmeans_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specimens assigned to each cluster."""
-    fitted, rows = _fit_clusters(spark, data_dir)
+    fitted, rows = fit_species_clusters(spark, data_dir)
     return clustering.cluster_sizes(_assign(fitted, rows))
 
 
 def kmeans_species_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters cross-tabulated against species labels."""
-    fitted, rows = _fit_clusters(spark, data_dir)
+    fitted, rows = fit_species_clusters(spark, data_dir)
     return clustering.contingency(_assign(fitted, rows), "species")
 
 
@@ -184,7 +196,7 @@ def kmeans_without_label(spark: SparkSession, data_dir: str) -> DataFrame:
     Clusters then come from the four measurements alone, so comparing them
     with species says how well the measurements separate the species.
     """
-    rows = _cluster_input(spark, data_dir)
+    rows = cluster_input(spark, data_dir)
     fitted = clustering.kmeans_pipeline(MEASURES, label="species", include_label=False).fit(rows)
     return _assign(fitted, rows)
 
@@ -203,14 +215,14 @@ def kmeans_definition_save_reload_fit(spark: SparkSession, data_dir: str) -> Dat
     else:
         raise RuntimeError(f"saving twice to {path} did not fail")
     persistence.save(definition, path, overwrite=True)
-    rows = _cluster_input(spark, data_dir)
+    rows = cluster_input(spark, data_dir)
     fitted = persistence.load_pipeline(path).fit(rows)
     return written(spark, _assign(fitted, rows), f"{folder}/assignments")
 
 
 def kmeans_model_reload_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted k-means pipeline, load it back and score the specimens."""
-    fitted, rows = _fit_clusters(spark, data_dir)
+    fitted, rows = fit_species_clusters(spark, data_dir)
     folder = job_folder(spark, "kmeans_model")
     persistence.save(fitted, f"{folder}/model")
     reloaded = persistence.load_model(f"{folder}/model")

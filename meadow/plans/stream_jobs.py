@@ -6,20 +6,18 @@ input resumes from its checkpoint instead of starting over.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meadow.operators import persistence
 from meadow.plans import model_jobs, request_jobs, specimen_jobs, text_jobs
-from meadow.session import job_folder
+from meadow.session import input_folder
 from meadow.streaming import jobs
 from meadow.streaming.runner import latest_per_key, table_stream
 from meadow.tables import read_table
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    return job_folder(spark, job, "input-" + hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+    return input_folder(spark, job, data_dir)
 
 
 def streaming_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +64,15 @@ def streaming_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_specimen_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed specimens scored by the saved tree pipeline, loaded once."""
+    """Streamed specimens scored by the tree pipeline that batch scoring saved, loaded once.
+
+    When no tree has been saved for this input yet, one is fitted and saved first.
+    """
     folder = _folder(spark, "streaming_specimen_scoring", data_dir)
-    fitted, _ = model_jobs._fit(spark, data_dir, "tree")
-    persistence.save(fitted.scorer, f"{folder}/model", overwrite=True)
-    model = persistence.load_model(f"{folder}/model")
+    path = model_jobs.tree_model_path(spark, data_dir)
+    if not persistence.is_saved(spark, path):
+        model_jobs.save_tree_model(spark, data_dir)
+    model = persistence.load_model(path)
     stream = table_stream(spark, data_dir, "specimens")
     jobs.score(
         stream,

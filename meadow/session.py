@@ -7,6 +7,7 @@ results to a shared folder. The cluster names that folder in
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,3 +41,12 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     outputs. Pass a fixed ``run_id`` to resume a stopped run.
     """
     return f"{shared_folder(spark)}/meadow/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def input_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder of a job under the shared folder, fixed by the job's input folder.
+
+    Runs over the same input share it, which is how a stopped job resumes and
+    how one job finds what another saved for the same input.
+    """
+    return job_folder(spark, job, "input-" + hashlib.sha256(data_dir.encode()).hexdigest()[:16])

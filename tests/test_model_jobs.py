@@ -69,13 +69,13 @@ def test_metrics_on_invented_predictions(spark):
 
 @pytest.fixture(scope="module")
 def tree(spark, small_dir):
-    return jobs._fit(spark, small_dir, "tree")
+    return jobs.fit_species_classifier(spark, small_dir, "tree")
 
 
 def test_tree_scores(spark, small_dir, tree):
     fitted, scored = tree
     rows = scored.collect()
-    train, test = jobs._split(spark, small_dir)
+    train, test = jobs.split_usable(spark, small_dir)
     seen = {r.species for r in train.select("species").distinct().collect()}
     assert len(rows) == test.where(F.col("species").isin(list(seen))).count()
     for r in rows:
@@ -127,7 +127,7 @@ def test_batch_scoring_reproduces_predictions(spark, small_dir, tree):
 
 
 def test_kmeans_laws(spark, odd_dir):
-    fitted, rows = jobs._fit_clusters(spark, odd_dir)
+    fitted, rows = jobs.fit_species_clusters(spark, odd_dir)
     assigned = fitted.transform(rows)
     centers = [list(c) for c in fitted.stages[-1].clusterCenters()]
     collected = assigned.select("normalized", "cluster").collect()
@@ -163,9 +163,9 @@ def test_contingency_adds_up(spark, odd_dir):
 
 
 def test_kmeans_without_label_uses_four_slots(spark, odd_dir):
-    rows, _ = jobs._fit_clusters(spark, odd_dir)
+    rows, _ = jobs.fit_species_clusters(spark, odd_dir)
     assigned = jobs.kmeans_without_label(spark, odd_dir)
-    assert assigned.count() == jobs._cluster_input(spark, odd_dir).count()
+    assert assigned.count() == jobs.cluster_input(spark, odd_dir).count()
     purity = (
         assigned.groupBy("cluster", "species").count()
         .groupBy("cluster").agg(F.max("count").alias("top"), F.sum("count").alias("n"))
