@@ -76,7 +76,7 @@ def infer_types(lines: DataFrame, width: int) -> list[str]:
 
     ``int`` if every cell is a 32-bit integer, ``bigint`` if a 64-bit one,
     ``double`` if every cell is a number, otherwise ``string``. One
-    aggregation over all lines; only the per-column verdict reaches the driver.
+    aggregation over all lines; only the per-column counts reach the driver.
     """
     cells = data_lines(lines).select(split_cells(F.col("line"), width).alias("cells"))
     aggs = []

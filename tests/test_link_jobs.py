@@ -69,11 +69,30 @@ def test_self_loop_and_repeated_edges(spark, scratch_dir):
     assert rounds[1] == pytest.approx({"a": 1.425, "b": 0.575})
 
 
-def test_small_reference_graph(spark, scratch_dir):
-    pairs = [("1", "3"), ("2", "1"), ("3", "1"), ("3", "4"), ("4", "1"), ("4", "2")]
-    rounds = _rounds(spark, scratch_dir, pairs, 3)
-    assert rounds[2] == pytest.approx({"1": 1.308125, "2": 0.394375, "3": 1.7225, "4": 0.575})
-    assert rounds[3] == pytest.approx({"1": 1.46165625, "2": 0.394375, "3": 1.26190625, "4": 0.8820625})
+def plain_pagerank(pairs, iterations, damping=0.85):
+    """The recurrence written out in plain Python, for comparison."""
+    edges = set(pairs)
+    out = {}
+    for src, dst in edges:
+        out.setdefault(src, []).append(dst)
+    ranks = {src: 1.0 for src in out}
+    history = [dict(ranks)]
+    for _ in range(iterations):
+        totals = {}
+        for src, rank in ranks.items():
+            for dst in out.get(src, []):
+                totals[dst] = totals.get(dst, 0.0) + rank / len(out[src])
+        ranks = {page: (1 - damping) + damping * total for page, total in totals.items()}
+        history.append(dict(ranks))
+    return history
+
+
+def test_matches_plain_python_recurrence(spark, scratch_dir):
+    # made-up graph: a cycle, a page only linked to, a page only linking, a self-link
+    pairs = [("p", "q"), ("q", "r"), ("r", "p"), ("r", "s"), ("t", "p"), ("q", "q"), ("p", "q")]
+    rounds = _rounds(spark, scratch_dir, pairs, 6)
+    for t, expected in enumerate(plain_pagerank(pairs, 6)):
+        assert rounds[t] == pytest.approx(expected)
 
 
 def test_salting_does_not_change_ranks(spark, scratch_dir, tmp_path):
