@@ -43,10 +43,17 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_folder(spark)}/meadow/{job}/{run_id or uuid.uuid4().hex}"
 
 
+# Version of the state layout kept in input folders (checkpoints, round tables,
+# saved models). Raise it when a job's state changes shape, so new runs start
+# fresh instead of resuming from state they cannot read.
+STATE_VERSION = 1
+
+
 def input_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder of a job under the shared folder, fixed by the job's input folder.
 
     Runs over the same input share it, which is how a stopped job resumes and
     how one job finds what another saved for the same input.
     """
-    return job_folder(spark, job, "input-" + hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+    key = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return job_folder(spark, job, f"input-{key}-v{STATE_VERSION}")
