@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m meadow <job> <data_dir> <output_path>
+    spark-submit --py-files meadow.zip meadow/__main__.py <job> <data_dir> <output_path>
     python -m meadow --list
 
 Jobs are the public functions of ``meadow.plans`` modules that take
