@@ -123,10 +123,11 @@ def distinct_page_estimate(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
 class PageRank:
     """A PageRank run whose rounds live in ``state_dir``.
 
-    ``state_dir/ranks/iteration=<t>`` holds the ranks after round t, and
-    ``state_dir/progress`` records each finished round, written only after the
-    round's ranks are committed. Running again with the same ``state_dir``
-    resumes after the last recorded round.
+    ``state_dir/ranks/iteration=<t>`` holds the ranks after round t. When
+    ``resumable``, ``state_dir/progress`` also records each finished round,
+    written only after the round's ranks are committed, and running again with
+    the same ``state_dir`` resumes after the last recorded round. A run in a
+    fresh folder that will never be resumed can skip the record.
     """
 
     def __init__(
@@ -136,17 +137,21 @@ class PageRank:
         iterations: int = 10,
         damping: float = 0.85,
         chunk: int = DEFAULT_CHUNK,
+        resumable: bool = True,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.iterations = iterations
         self.damping = damping
         self.chunk = chunk
+        self.resumable = resumable
 
     def _round_path(self, t: int) -> str:
         return f"{self.state_dir}/ranks/iteration={t}"
 
     def last_finished_round(self) -> int | None:
+        if not self.resumable:
+            return None
         try:
             row = self.spark.read.parquet(f"{self.state_dir}/progress").agg(F.max("iteration")).first()
         except AnalysisException:
@@ -155,9 +160,10 @@ class PageRank:
 
     def _commit_round(self, t: int, ranks: DataFrame) -> DataFrame:
         ranks.select("page", "rank").write.mode("overwrite").parquet(self._round_path(t))
-        self.spark.createDataFrame([(t,)], "iteration int").write.mode("append").parquet(
-            f"{self.state_dir}/progress"
-        )
+        if self.resumable:
+            self.spark.createDataFrame([(t,)], "iteration int").write.mode("append").parquet(
+                f"{self.state_dir}/progress"
+            )
         return self.spark.read.schema(_RANKS).parquet(self._round_path(t))
 
     def run(self, edges: DataFrame) -> DataFrame:
@@ -244,6 +250,7 @@ def pagerank(
     iterations: int = 10,
     damping: float = 0.85,
     chunk: int = DEFAULT_CHUNK,
+    resumable: bool = True,
 ) -> DataFrame:
     """Final ranks after ``iterations`` rounds; see :class:`PageRank`."""
-    return PageRank(spark, state_dir, iterations, damping, chunk).run(edges)
+    return PageRank(spark, state_dir, iterations, damping, chunk, resumable).run(edges)

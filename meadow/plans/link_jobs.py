@@ -51,7 +51,7 @@ def distinct_page_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str) -> graph.PageRank:
-    job = graph.PageRank(spark, job_folder(spark, "pagerank"))
+    job = graph.PageRank(spark, job_folder(spark, "pagerank"), resumable=False)
     job.run(_edges(spark, data_dir))
     return job
 
