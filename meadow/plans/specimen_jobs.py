@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadow.operators import profiling
+from meadow.sources.rows import rebuild_from_rows
 from meadow.tables import SOURCE_TABLES, read_table
 
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -93,11 +94,11 @@ def wide_petal_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def specimens_rebuilt_from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table from its distributed rows and its schema.
 
-    The rows travel as a distributed collection and the DataFrame is created
-    again from them with the original schema, names, types and nullability.
+    The rows travel as Arrow batches and the table is built again from them
+    with the original schema: names, order, types and nullability.
     """
     specimens = _specimens(spark, data_dir)
-    return spark.createDataFrame(specimens.rdd, specimens.schema, verifySchema=False)
+    return rebuild_from_rows(specimens, specimens.schema)
 
 
 def describe_by_species(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,16 @@ def test_profile_counts_nan_as_value(spark):
     df = spark.createDataFrame([(float("nan"),), (None,), (1.0,)], "x double")
     row = profiling.column_profile(df, distinct=True).first()
     assert (row.rows, row.nulls, row.distinct_values, row.data_type) == (3, 1, 2, "double")
+
+
+def test_rows_rebuild_keeps_nulls_and_types(spark):
+    from meadow.sources.rows import rebuild_from_rows, table_from_rows
+
+    schema = "id bigint, x double, label string, n int"
+    rows = [(1, None, "a", 3), (2, float("nan"), None, None), (3, 1.5, "", 0)]
+    original = table_from_rows(spark, rows, schema)
+    rebuilt = rebuild_from_rows(original.repartition(2), original.schema)
+    assert rebuilt.schema == original.schema
+    got = sorted(rebuilt.collect(), key=lambda r: r.id)
+    assert [(r.id, r.label, r.n) for r in got] == [(1, "a", 3), (2, None, None), (3, "", 0)]
+    assert got[0].x is None and got[1].x != got[1].x and got[2].x == 1.5
