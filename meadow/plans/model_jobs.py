@@ -108,7 +108,9 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest metrics side by side on one split and label index."""
     train, test = split_usable(spark, data_dir)
     tree = classification.fit_classifier(train, MEASURES, "species", algorithm="tree", seed=SEED)
-    forest = classification.fit_classifier(train, MEASURES, "species", algorithm="forest", seed=SEED)
+    forest = classification.fit_classifier(
+        train, MEASURES, "species", algorithm="forest", seed=SEED, label_model=tree.label_model
+    )
     indexed = tree.index_labels(test)
     rows = []
     for name, fitted in (("decision_tree", tree), ("random_forest", forest)):
