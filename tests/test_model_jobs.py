@@ -172,3 +172,12 @@ def test_kmeans_without_label_uses_four_slots(spark, odd_dir):
         .agg(F.sum("top") / F.sum("n")).first()[0]
     )
     assert purity >= 0.8
+
+
+def test_comparison_uses_one_split(spark, small_dir):
+    rows = {r.model: r for r in jobs.classifier_comparison(spark, small_dir).collect()}
+    assert set(rows) == {"decision_tree", "random_forest"}
+    assert rows["decision_tree"].test_rows == rows["random_forest"].test_rows
+    for row in rows.values():
+        assert row.weighted_recall == pytest.approx(row.accuracy)
+        assert row.accuracy >= 0.8
