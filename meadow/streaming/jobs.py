@@ -69,6 +69,7 @@ def hourly_distinct(
     out: str,
     checkpoint: str,
     lateness: str = "96 hours",
+    snapshot_every: int = 50,
 ) -> None:
     """Distinct ``key`` per ``group`` and hour of ``event_time``, kept up to date.
 
@@ -76,7 +77,8 @@ def hourly_distinct(
     trails the latest event by ``lateness``, which must exceed the longest
     delay between an event and its arrival, so no late row is dropped while
     state for old hours and old keys is still released. Each batch's updated
-    hours are kept by :func:`keyed_updates`.
+    hours are kept by :func:`keyed_updates`, with a snapshot of all hours
+    every ``snapshot_every`` batches; read them with ``latest_per_key``.
     """
     watermarked = stream.withWatermark(event_time, lateness)
     unique = watermarked.dropDuplicates([key, event_time])
@@ -84,7 +86,8 @@ def hourly_distinct(
         F.count(F.lit(1)).alias("requests")
     )
     rows = counts.select(group, F.col("window.start").alias("window_start"), "requests")
-    writer = rows.writeStream.outputMode("update").foreachBatch(keyed_updates(out))
+    sink = keyed_updates(out, [group, "window_start"], ["requests"], snapshot_every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(sink)
     run_until_caught_up(writer.option("checkpointLocation", checkpoint))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,23 +42,48 @@ def replace_table(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def keyed_updates(path: str) -> Callable[[DataFrame, int], None]:
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id of the newest committed snapshot under ``path/snapshots``."""
+    try:
+        files = spark.read.parquet(f"{path}/snapshots").inputFiles()
+    except AnalysisException:
+        return None
+    ids = [int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))]
+    return max(ids) if ids else None
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Current value of every key from a :func:`keyed_updates` table.
+
+    Reads the newest snapshot plus only the update batches after it; the
+    batch folders are partitions, so older ones are pruned from the listing.
+    """
+    latest = F.max_by(F.struct(*values), F.col("batch")).alias("latest")
+    updates = spark.read.parquet(f"{path}/updates")
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{path}/snapshots/upto={upto}").withColumn("batch", F.lit(upto))
+        updates = updates.where(F.col("batch") > upto).unionByName(snapshot)
+    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
+
+
+def keyed_updates(
+    path: str, keys: list[str], values: list[str], snapshot_every: int = 50
+) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink keeping each batch's updated rows under its batch id.
 
-    Rewriting a replayed batch replaces the same folder, so updates are
-    idempotent; :func:`latest_per_key` reads the current value of every key.
+    Rows land in ``path/updates/batch=<id>``; rewriting a replayed batch
+    replaces the same folder, so updates are idempotent. Every
+    ``snapshot_every`` batches the current value of every key is written to
+    ``path/snapshots/upto=<id>``, which keeps :func:`latest_per_key` from
+    reading an ever-growing number of batches.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}"
-        )
+        batch.select(*keys, *values).write.mode("overwrite").parquet(f"{path}/updates/batch={batch_id}")
+        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+            spark = batch.sparkSession
+            current = latest_per_key(spark, path, keys, values)
+            current.write.mode("overwrite").parquet(f"{path}/snapshots/upto={batch_id}")
 
     return write
-
-
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of every key from a :func:`keyed_updates` table."""
-    updates = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
-    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])

@@ -96,9 +96,17 @@ def test_hourly_counts_keep_late_rows_and_drop_repeats(spark, tmp_path):
     _write(src, "site_requests.parquet", [_request(1, "A", 0.5, 0), _request(2, "A", 0.7, 0), _request(3, "B", 1.2, 0)], REQUEST_SCHEMA)
     _write(src, "site_requests-1.parquet", [_request(2, "A", 0.7, 0), _request(4, "A", 100, 0)], REQUEST_SCHEMA)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    jobs.hourly_distinct(table_stream(spark, str(src), "site_requests"), "request_id", "site_name", "requested_at", out, ck)
+    jobs.hourly_distinct(
+        table_stream(spark, str(src), "site_requests"), "request_id", "site_name", "requested_at", out, ck,
+        snapshot_every=2,
+    )
     _write(src, "site_requests-2.parquet", [_request(5, "A", 30.2, 70), _request(1, "A", 0.5, 0), _request(6, "A", 29.5, 71)], REQUEST_SCHEMA)
-    jobs.hourly_distinct(table_stream(spark, str(src), "site_requests"), "request_id", "site_name", "requested_at", out, ck)
+    jobs.hourly_distinct(
+        table_stream(spark, str(src), "site_requests"), "request_id", "site_name", "requested_at", out, ck,
+        snapshot_every=2,
+    )
+    snapshots = {p.name for p in (tmp_path / "out" / "snapshots").iterdir() if p.name.startswith("upto=")}
+    assert "upto=1" in snapshots  # later reads start from the newest snapshot
     rows = {(r.site_name, r.window_start.hour, r.window_start.day): r.requests for r in latest_per_key(spark, out, ["site_name", "window_start"], ["requests"]).collect()}
     assert rows == {("A", 0, 1): 2, ("B", 1, 1): 1, ("A", 4, 5): 1, ("A", 6, 2): 1, ("A", 5, 2): 1}
 
