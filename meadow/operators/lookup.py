@@ -52,9 +52,12 @@ def lookup(
     Keeps every fact row exactly once. ``on_missing="error"`` fails the job
     when a fact key has no entry; ``"null"`` leaves the values null instead.
     A key appearing twice in ``dim`` always raises :class:`DuplicateKeyError`.
+    A null fact key matches nothing and gets null values.
     """
     if on_missing not in ("error", "null"):
         raise ValueError("on_missing must be 'error' or 'null'")
+    if not values:
+        raise ValueError("name at least one value column")
     rows, size, max_per_key = dimension_size(dim, key, values)
     if max_per_key > 1:
         raise DuplicateKeyError(f"dimension key {key!r} is not unique")
