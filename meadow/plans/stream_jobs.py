@@ -6,9 +6,10 @@ input resumes from its checkpoint instead of starting over.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from meadow.operators import persistence
+from meadow.operators import classification, persistence
 from meadow.plans import model_jobs, request_jobs, specimen_jobs, text_jobs
 from meadow.session import input_folder
 from meadow.streaming import jobs
@@ -63,20 +64,24 @@ def streaming_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(spark, f"{folder}/updates", ["site_name", "window_start"], ["requests"])
 
 
+def saved_tree(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Load the tree scorer saved for the specimens in ``data_dir``, fitting and saving it first if none is."""
+    path = model_jobs.tree_model_path(spark, data_dir)
+    if not persistence.is_saved(spark, path):
+        model_jobs.save_tree_model(spark, data_dir)
+    return persistence.load_model(path)
+
+
 def streaming_specimen_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed specimens scored by the tree pipeline that batch scoring saved, loaded once.
 
     When no tree has been saved for this input yet, one is fitted and saved first.
     """
     folder = _folder(spark, "streaming_specimen_scoring", data_dir)
-    path = model_jobs.tree_model_path(spark, data_dir)
-    if not persistence.is_saved(spark, path):
-        model_jobs.save_tree_model(spark, data_dir)
-    model = persistence.load_model(path)
     stream = table_stream(spark, data_dir, "specimens")
     jobs.score(
         stream,
-        model,
+        saved_tree(spark, data_dir),
         model_jobs.MEASURES,
         ["specimen_id", "prediction", "predicted_species"],
         f"{folder}/scored",
@@ -85,6 +90,28 @@ def streaming_specimen_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/scored")
 
 
+def tree_model_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted metrics of the saved tree over labelled specimens as they stream in.
+
+    Every streamed specimen with its four measurements and a species is scored
+    by the saved tree; the stream keeps the (species, predicted species)
+    counts, and the metrics are read from that table, so they are current
+    after every batch. A species the tree never saw counts as misclassified.
+    """
+    folder = _folder(spark, "tree_model_stream_metrics", data_dir)
+    stream = table_stream(spark, data_dir, "specimens")
+    return stream_metrics(spark, saved_tree(spark, data_dir), stream, folder)
+
+
+def stream_metrics(spark: SparkSession, model: PipelineModel, stream: DataFrame, folder: str) -> DataFrame:
+    """Keep the confusion counts of ``model`` over a specimen ``stream`` in ``folder``; return the metrics."""
+    jobs.running_confusion(
+        stream, model, model_jobs.MEASURES, "species", "predicted_species", f"{folder}/confusion", f"{folder}/checkpoint"
+    )
+    metrics = classification.metrics_from_confusion(spark.read.parquet(f"{folder}/confusion"))
+    return metrics.withColumnRenamed("test_rows", "scored_rows")
+
+
 # DuckDB statements stating what each stream's table holds once all rows have arrived.
 STREAMING_SPECIES_COUNTS_SQL = specimen_jobs.SPECIES_COUNTS_SQL
 STREAMING_WORD_COUNTS_SQL = f"SELECT word, occurrences FROM ({text_jobs.WORD_LENGTH_TOTALS_SQL})"

@@ -91,11 +91,39 @@ def hourly_distinct(
     run_until_caught_up(writer.option("checkpointLocation", checkpoint))
 
 
-def score(stream: DataFrame, model: PipelineModel, required: Sequence[str], keep: Sequence[str], out: str, checkpoint: str) -> None:
-    """Append the model's predictions for every streamed row with all ``required`` columns."""
+def _all_present(columns: Sequence[str]):
     condition = F.lit(True)
-    for c in required:
+    for c in columns:
         condition = condition & F.col(c).isNotNull()
-    scored = model.transform(stream.where(condition)).select(*keep)
+    return condition
+
+
+def score(stream: DataFrame, model: PipelineModel, required: Sequence[str], keep: Sequence[str], out: str, checkpoint: str) -> None:
+    """Append the model's predictions for every streamed row with all ``required`` columns."""
+    scored = model.transform(stream.where(_all_present(required))).select(*keep)
     writer = scored.writeStream.format("parquet").outputMode("append").option("path", out)
     run_until_caught_up(writer.option("checkpointLocation", checkpoint))
+
+
+def running_confusion(
+    stream: DataFrame,
+    model: PipelineModel,
+    required: Sequence[str],
+    label: str,
+    predicted: str,
+    out: str,
+    checkpoint: str,
+) -> None:
+    """Maintain rows per (true ``label``, ``predicted`` label) for streamed rows the model scores.
+
+    Rows need every ``required`` column and a label. The state and the table
+    at ``out`` hold one row per pair of classes, whatever the stream's size,
+    and each batch's counts are combined per partition before the shuffle.
+    """
+    labelled = stream.where(_all_present([*required, label]))
+    scored = model.transform(labelled)
+    counts = scored.groupBy(F.col(label).alias("label"), F.col(predicted).alias("prediction")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    writer = counts.writeStream.outputMode("complete").foreachBatch(replace_table(out))
+    run_until_caught_up(writer.option("checkpointLocation", checkpoint))

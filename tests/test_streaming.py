@@ -45,6 +45,38 @@ def test_scoring_matches_batch(spark, small_dir):
     assert streamed == batch
 
 
+
+def _metrics_by_hand(pairs):
+    """Accuracy and weighted F1/precision/recall from (true, predicted) pairs, in plain Python."""
+    total = len(pairs)
+    labels = {t for t, _ in pairs}
+    accuracy = sum(t == p for t, p in pairs) / total
+    f1 = precision = 0.0
+    for c in labels:
+        n = sum(t == c for t, _ in pairs)
+        p = sum(q == c for _, q in pairs)
+        tp = sum(t == c and q == c for t, q in pairs)
+        f1 += n / total * (2 * tp / (n + p))
+        precision += n / total * (tp / p if p else 0.0)
+    return accuracy, f1, precision, accuracy, total
+
+
+def test_stream_metrics_match_plain_python(spark, small_dir):
+    from meadow.plans import model_jobs
+
+    streamed = stream_jobs.tree_model_stream_metrics(spark, small_dir).collect()
+    model = stream_jobs.saved_tree(spark, small_dir)
+    labelled = spark.read.parquet(f"{small_dir}/specimens.parquet").dropna(subset=[*model_jobs.MEASURES, "species"])
+    pairs = [(r.species, r.predicted_species) for r in model.transform(labelled).collect()]
+    assert len(streamed) == 1
+    assert tuple(streamed[0]) == pytest.approx(_metrics_by_hand(pairs))
+
+
+def test_stream_metrics_rerun_counts_no_row_twice(spark, small_dir):
+    first = stream_jobs.tree_model_stream_metrics(spark, small_dir).collect()
+    assert stream_jobs.tree_model_stream_metrics(spark, small_dir).collect() == first
+
+
 def _write(folder, name, rows, schema):
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{folder}/{name}")
 
