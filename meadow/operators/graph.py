@@ -17,9 +17,13 @@ of the graph is split across many tasks instead of one. Each round joins the
 edges with the rank shares of their sources, replicated to each salt of that
 source only, so only the (smaller) share table is shuffled to match the
 edges' partitioning; contributions are summed per destination with map-side
-partial aggregation, which absorbs heavily linked pages. Every round's ranks
-are written to a state folder and read back, which cuts the lineage and lets a
-stopped run resume from its last finished round.
+partial aggregation, which absorbs heavily linked pages. Each edge also
+carries its destination's out-degree and salt count (attached once, before
+the first round), so a round's output already holds what the next round needs
+to form shares: a round is one shuffle of shares and one of partial sums,
+with no join against a per-page table. Every round's ranks are written to a
+state folder and read back, which cuts the lineage and lets a stopped run
+resume from its last finished round.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 100_000
 _RANKS = "page string, rank double"
+# A round's table: ranks plus each ranked page's out-degree and salt count
+# (null for a page without outgoing edges, which passes nothing on).
+_ROUND = f"{_RANKS}, out_degree bigint, salts int"
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -123,7 +130,8 @@ def distinct_page_estimate(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
 class PageRank:
     """A PageRank run whose rounds live in ``state_dir``.
 
-    ``state_dir/ranks/iteration=<t>`` holds the ranks after round t. When
+    ``state_dir/ranks/iteration=<t>`` holds the ranks after round t (with
+    each page's out-degree and salt count for the next round). When
     ``resumable``, ``state_dir/progress`` also records each finished round,
     written only after the round's ranks are committed, and running again with
     the same ``state_dir`` resumes after the last recorded round. A run in a
@@ -159,12 +167,16 @@ class PageRank:
         return None if row[0] is None else int(row[0])
 
     def _commit_round(self, t: int, ranks: DataFrame) -> DataFrame:
-        ranks.select("page", "rank").write.mode("overwrite").parquet(self._round_path(t))
+        ranks.select("page", "rank", "out_degree", "salts").write.mode("overwrite").parquet(self._round_path(t))
         if self.resumable:
             self.spark.createDataFrame([(t,)], "iteration int").write.mode("append").parquet(
                 f"{self.state_dir}/progress"
             )
-        return self.spark.read.schema(_RANKS).parquet(self._round_path(t))
+        return self.round_table(t)
+
+    def round_table(self, t: int) -> DataFrame:
+        """Round ``t``'s table: ranks with each page's out-degree and salt count."""
+        return self.spark.read.schema(_ROUND).parquet(self._round_path(t))
 
     def run(self, edges: DataFrame) -> DataFrame:
         """Run (or finish) all rounds over ``edges`` (``src``, ``dst``); return the final ranks."""
@@ -174,12 +186,13 @@ class PageRank:
         salted, sources = self.prepare(edges)
         try:
             if last is None:
-                ranks = self._commit_round(0, sources.select(F.col("src").alias("page"), F.lit(1.0).alias("rank")))
+                start = sources.select(F.col("src").alias("page"), F.lit(1.0).alias("rank"), "out_degree", "salts")
+                ranks = self._commit_round(0, start)
                 last = 0
             else:
-                ranks = self.spark.read.schema(_RANKS).parquet(self._round_path(last))
+                ranks = self.round_table(last)
             for t in range(last + 1, self.iterations + 1):
-                ranks = self._commit_round(t, self._step(salted, sources, ranks))
+                ranks = self._commit_round(t, self._step(salted, ranks))
         finally:
             salted.unpersist()
             sources.unpersist()
@@ -190,8 +203,11 @@ class PageRank:
 
         Edges are hash-partitioned on ``(src, salt)`` and sorted within each
         partition before caching, so every round's join reads them in place,
-        with no shuffle and no sort; only the share table moves. Lost cache
-        blocks are rebuilt from the short lineage (scan, parse, distinct).
+        with no shuffle and no sort; only the share table moves. Each edge
+        carries its destination's out-degree and salt count, attached by one
+        outer join on the destination (adaptive execution splits a page
+        linked from a large share of the graph). Lost cache blocks are
+        rebuilt from the short lineage (scan, parse, distinct, joins).
         """
         unique = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
         sources = (
@@ -199,9 +215,19 @@ class PageRank:
             .agg(F.count(F.lit(1)).alias("out_degree"))
             .withColumn("salts", F.ceil(F.col("out_degree") / F.lit(self.chunk)).cast("int"))
         ).persist(StorageLevel.MEMORY_AND_DISK)
+        as_destination = sources.select(
+            F.col("src").alias("dst"), F.col("out_degree").alias("dst_out_degree"), F.col("salts").alias("dst_salts")
+        )
         salted = (
             unique.join(sources.select("src", "salts"), "src")
-            .select("src", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"), "dst")
+            .join(as_destination, "dst", "left")
+            .select(
+                "src",
+                F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
+                "dst",
+                "dst_out_degree",
+                "dst_salts",
+            )
             .repartition("src", "salt")
             .sortWithinPartitions("src", "salt")
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -209,16 +235,26 @@ class PageRank:
         unique.unpersist()
         return salted, sources
 
-    def _step(self, salted: DataFrame, sources: DataFrame, ranks: DataFrame) -> DataFrame:
-        shares = ranks.join(sources, ranks["page"] == sources["src"]).select(
-            "src",
+    def _step(self, salted: DataFrame, ranks: DataFrame) -> DataFrame:
+        shares = ranks.where(F.col("salts").isNotNull()).select(
+            F.col("page").alias("src"),
             F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
             (F.col("rank") / F.col("out_degree")).alias("share"),
         )
-        contributions = salted.join(shares, ["src", "salt"]).groupBy("dst").agg(F.sum("share").alias("total"))
+        contributions = (
+            salted.join(shares, ["src", "salt"])
+            .groupBy("dst")
+            .agg(
+                F.sum("share").alias("total"),
+                F.max("dst_out_degree").alias("out_degree"),
+                F.max("dst_salts").alias("salts"),
+            )
+        )
         return contributions.select(
             F.col("dst").alias("page"),
             (F.lit(1.0 - self.damping) + F.lit(self.damping) * F.col("total")).alias("rank"),
+            "out_degree",
+            "salts",
         )
 
     def final_ranks(self) -> DataFrame:

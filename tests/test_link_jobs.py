@@ -136,7 +136,7 @@ def test_round_join_reads_cached_edges_in_place(spark, scratch_dir, small_dir):
     salted, sources = job.prepare(edges)
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        lines = physical_plan(job._step(salted, sources, job.final_ranks()), "simple").splitlines()
+        lines = physical_plan(job._step(salted, job.round_table(1)), "simple").splitlines()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         salted.unpersist()
