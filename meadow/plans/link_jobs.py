@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meadow.operators import graph
 from meadow.session import input_folder, job_folder
-from meadow.sources.links import parse_links
+from meadow.sources.links import parse_links, short_link_lines
 from meadow.tables import read_table, table_path
 
 
@@ -24,6 +24,15 @@ def link_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_links(_lines(spark, data_dir), keep=("file_name", "line_no"))
 
 
+def link_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link lines with fewer than two fields, with their file, line number and field count.
+
+    The graph jobs stop at the first such line; this lists all of them in one
+    pass, so a crawl can be checked (an empty result) before ranking.
+    """
+    return short_link_lines(_lines(spark, data_dir), keep=("file_name", "line_no"))
+
+
 def link_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct destinations and out-degree of every linking page."""
     return graph.adjacency(_edges(spark, data_dir))
@@ -117,6 +126,15 @@ def _pagerank_rounds_sql(iterations: int = 10, damping: float = 0.85) -> str:
 # DuckDB statements stating what the link jobs return, over a view named link_lines.
 LINK_LINES_PARSE_SQL = _PARSED
 
+_TRIMMED = "regexp_replace(line, '^\\s+|\\s+$', '', 'g')"
+LINK_LINES_REJECTS_SQL = f"""
+SELECT file_name, line_no, line, fields FROM (
+  SELECT file_name, line_no, line,
+         CAST(CASE WHEN coalesce({_TRIMMED}, '') = '' THEN 0 ELSE len(regexp_split_to_array({_TRIMMED}, '\\s+')) END AS INTEGER) AS fields
+  FROM link_lines)
+WHERE fields < 2
+"""
+
 LINK_ADJACENCY_SQL = f"""
 SELECT src, list_sort(list(dst)) AS destinations, CAST(count(*) AS INTEGER) AS out_degree
 FROM ({_EDGES}) GROUP BY src

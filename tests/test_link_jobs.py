@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meadow.operators import graph
 from meadow.plans import link_jobs as jobs
-from meadow.sources.links import parse_links
+from meadow.sources.links import parse_links, short_link_lines
 from tests.oracle import assert_same_rows, duckdb_rows, physical_plan
 
 CHECKED = [
     ("link_lines_parse", jobs.LINK_LINES_PARSE_SQL),
+    ("link_lines_rejects", jobs.LINK_LINES_REJECTS_SQL),
     ("link_adjacency", jobs.LINK_ADJACENCY_SQL),
     ("rank_contributions", jobs.RANK_CONTRIBUTIONS_SQL),
     ("page_in_degrees", jobs.PAGE_IN_DEGREES_SQL),
@@ -144,3 +146,21 @@ def test_round_join_reads_cached_edges_in_place(spark, scratch_dir, small_dir):
     scan = next(i for i, line in enumerate(lines) if "InMemoryTableScan [src" in line and "salt" in line)
     above = [line for line in lines[max(0, scan - 3) : scan]]
     assert not any("Exchange" in line or "Sort [" in line for line in above), "\n".join(lines)
+
+
+def test_rejects_list_every_short_line(spark, scratch_dir):
+    # made-up link lines, several deliberately malformed
+    rows = [
+        ("f", 1, "a b"), ("f", 2, "lonely"), ("f", 3, ""), ("f", 4, " \t "),
+        ("f", 5, None), ("f", 6, "\tx\t"), ("f", 7, "a\tb c"), ("g", 1, "b a"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = sorted((tuple(r) for r in short_link_lines(lines, keep=("file_name", "line_no")).collect()), key=lambda r: r[:2])
+    assert got == [("f", 2, "lonely", 1), ("f", 3, "", 0), ("f", 4, " \t ", 0), ("f", 5, None, 0), ("f", 6, "\tx\t", 1)]
+    path = f"{scratch_dir}/link_lines"
+    lines.write.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW link_lines AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    assert sorted(con.execute(jobs.LINK_LINES_REJECTS_SQL).fetchall(), key=lambda r: r[:2]) == got
+    accepted = lines.where("line_no in (1, 7)")
+    assert parse_links(accepted).count() == 3
