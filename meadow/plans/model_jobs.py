@@ -203,6 +203,16 @@ def kmeans_without_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return _assign(fitted, rows)
 
 
+def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster cost of the clustering job for k from 2 to 6.
+
+    The same normalise-then-k-means job, refitted for each k; where the cost
+    stops falling steeply suggests how many clusters suit the specimens.
+    """
+    pipeline = clustering.kmeans_pipeline(MEASURES, label="species")
+    return clustering.cost_by_k(cluster_input(spark, data_dir), pipeline, range(2, 7), job_folder(spark, "kmeans_cost_by_k"))
+
+
 def kmeans_definition_save_reload_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the unfitted pipeline, refuse a plain second save, overwrite, reload and fit."""
     folder = job_folder(spark, "kmeans_definition")

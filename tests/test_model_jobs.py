@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from meadow.operators import classification, features
+from meadow.operators import classification, clustering, features
 from meadow.plans import model_jobs as jobs
 from tests.oracle import assert_same_rows
 
@@ -181,3 +181,14 @@ def test_comparison_uses_one_split(spark, small_dir):
     for row in rows.values():
         assert row.weighted_recall == pytest.approx(row.accuracy)
         assert row.accuracy >= 0.8
+
+
+def test_cost_by_k_equals_kmeans_training_cost(spark, tiny_dir):
+    costs = {r.k: r for r in jobs.kmeans_cost_by_k(spark, tiny_dir).collect()}
+    rows = jobs.cluster_input(spark, tiny_dir)
+    assert sorted(costs) == [2, 3, 4, 5, 6]
+    n = rows.count()
+    for k, row in costs.items():
+        fitted = clustering.kmeans_pipeline(jobs.MEASURES, label="species", k=k).fit(rows)
+        assert row.rows == n
+        assert row.cost == pytest.approx(clustering.cluster_model(fitted).summary.trainingCost, rel=1e-9)
