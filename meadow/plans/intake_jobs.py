@@ -45,6 +45,11 @@ def specimen_csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
     return csv_lines.quality_report(_lines(spark, data_dir), SPECIMEN_COLUMNS)
 
 
+def specimen_csv_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intake cell the typed load turns into a null: file, line, column, raw text and problem."""
+    return csv_lines.cell_rejects(_lines(spark, data_dir), SPECIMEN_COLUMNS)
+
+
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete, labelled rows, parsed once and kept for the passes of a model fit."""
     rows = features.complete_rows(_typed(spark, data_dir), (*MEASURES, "species"))

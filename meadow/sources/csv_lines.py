@@ -136,6 +136,36 @@ def quality_report(lines: DataFrame, columns: Sequence[tuple[str, str]], by: str
     return checked.groupBy(by).agg(*aggs)
 
 
+def cell_rejects(
+    lines: DataFrame, columns: Sequence[tuple[str, str]], keep: Sequence[str] = ("file_name", "line_no")
+) -> DataFrame:
+    """Every cell the typed load turns into a null, with its column, raw text and problem.
+
+    Cells are judged as in :func:`quality_report`: a numeric cell is
+    ``missing`` (short line), ``empty`` (blank) or ``not a number``; a text
+    cell is ``missing`` or ``empty``. Each line's bad cells are picked out of
+    one array before it is flattened, so good cells are never materialised as
+    rows; everything stays inside the scan stage, with no shuffle.
+    """
+    width = len(columns)
+    cells = data_lines(lines).select(
+        *keep, field_count(F.col("line")).alias("fields"), split_cells(F.col("line"), width).alias("cells")
+    )
+    judged = []
+    for i, (name, data_type) in enumerate(columns):
+        # The CSV parser reads an empty field as null; only a short line leaves a field missing.
+        present = F.col("fields") > i
+        c = F.when(present, F.coalesce(F.col(f"cells.c{i}"), F.lit("")))
+        problem = F.when(~present, "missing")
+        if data_type in _NUMERIC:
+            problem = problem.when(F.trim(c) == "", "empty").when(~is_number(c), "not a number")
+        else:
+            problem = problem.when(c == "", "empty")
+        judged.append(F.struct(F.lit(name).alias("column_name"), c.alias("cell"), problem.alias("problem")))
+    bad = F.filter(F.array(*judged), lambda cell: cell["problem"].isNotNull())
+    return cells.select(*keep, F.inline(bad))
+
+
 def read_csv_files(
     spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",", mode: str = "PERMISSIVE"
 ) -> DataFrame:

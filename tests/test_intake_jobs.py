@@ -77,6 +77,40 @@ def test_quality_report(spark, odd_dir):
     assert got == expected
 
 
+
+def _problem(cell, numeric):
+    if cell is None:
+        return "missing"
+    if (cell.strip() if numeric else cell) == "":
+        return "empty"
+    if numeric and not NUMBER.match(cell):
+        return "not a number"
+    return None
+
+
+def test_cell_rejects_match_plain_reading(spark, odd_dir):
+    names = [name for name, _ in jobs.SPECIMEN_COLUMNS]
+    expected = []
+    for file_name, line_no, line in _lines(odd_dir):
+        if line_no == 1:
+            continue
+        cells = (_cells(line) + [None] * 5)[:5]
+        for i, cell in enumerate(cells):
+            problem = _problem(cell, i < 4)
+            if problem:
+                expected.append((file_name, line_no, names[i], cell, problem))
+    got = [tuple(r) for r in jobs.specimen_csv_cell_rejects(spark, odd_dir).collect()]
+    assert expected and sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_cell_rejects_add_up_to_quality_report(spark, odd_dir):
+    rejects = jobs.specimen_csv_cell_rejects(spark, odd_dir).groupBy("file_name", "column_name").count().collect()
+    counted = {(r.file_name, r.column_name): r["count"] for r in rejects}
+    for row in jobs.specimen_csv_quality_report(spark, odd_dir).collect():
+        for name, _ in jobs.SPECIMEN_COLUMNS:
+            reported = row[f"null_{name}"] if name == "species" else row[f"bad_{name}"]
+            assert counted.get((row.file_name, name), 0) == reported
+
 def test_cells_from_invented_lines(spark):
     # made-up intake lines covering quoting, short and long lines and junk cells
     lines = spark.createDataFrame(
