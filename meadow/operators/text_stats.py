@@ -85,6 +85,21 @@ def top_words(lines: DataFrame, k: int = 20, line_col: str = "line") -> DataFram
     return top.select(F.row_number().over(order).alias("rank"), "word", "occurrences")
 
 
+def top_words_by_group(lines: DataFrame, by: Sequence[str], k: int = 10, line_col: str = "line") -> DataFrame:
+    """The ``k`` most frequent tokens of each group, ties broken by word; ``rank`` runs from 1 per group.
+
+    Tokens are counted per group and word with partial aggregation, then
+    ranked within each group. Filtering on the rank lets Spark plan a
+    per-group limit on each task before the window's shuffle, so a huge group
+    sends on at most ``k`` words per task, never its whole vocabulary.
+    """
+    words = lines.select(*by, F.explode(split_words(F.col(line_col))).alias("word"))
+    counts = words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    order = Window.partitionBy(*by).orderBy(F.desc("occurrences"), F.asc("word"))
+    ranked = counts.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(*by, "rank", "word", "occurrences")
+
+
 def observed_word_totals(
     lines: DataFrame, line_col: str = "line", name: str = "word_length"
 ) -> tuple[int, int]:

@@ -47,6 +47,11 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_stats.top_words(_lines(spark, data_dir).select("line"), k=20)
 
 
+def top_words_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent tokens of each document with their counts."""
+    return text_stats.top_words_by_group(_lines(spark, data_dir).select("doc_name", "line"), ("doc_name",), k=10)
+
+
 def word_length_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count, letter count and mean token length per document."""
     return text_stats.word_length_stats(_lines(spark, data_dir), by=("doc_name",))
@@ -95,6 +100,14 @@ FROM (SELECT word, CAST(count(*) AS BIGINT) AS occurrences FROM ({_TOKENS}) GROU
 ORDER BY occurrences DESC, word LIMIT 20
 """
 
+TOP_WORDS_BY_DOCUMENT_SQL = f"""
+SELECT doc_name, rank, word, occurrences FROM (
+  SELECT doc_name, word, occurrences,
+         CAST(row_number() OVER (PARTITION BY doc_name ORDER BY occurrences DESC, word) AS INTEGER) AS rank
+  FROM (SELECT doc_name, word, CAST(count(*) AS BIGINT) AS occurrences FROM ({_TOKENS}) GROUP BY doc_name, word))
+WHERE rank <= 10
+"""
+
 WORD_LENGTH_BY_DOCUMENT_SQL = f"""
 SELECT d.doc_name, CAST(count(t.word) AS BIGINT) AS words,
        CAST(coalesce(sum(length(t.word)), 0) AS BIGINT) AS letters,

@@ -132,3 +132,18 @@ def test_text_files_feed_the_word_jobs(spark, tmp_path):
     assert [r.line for r in lines.collect()] == ["a  b ", "", "   ", "ccc"]
     row = text_stats.word_length_stats(lines).first()
     assert (row.words, row.letters) == (5, 5)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_top_words_by_document_matches_duckdb(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(text_jobs.top_words_by_document(spark, data_dir), text_jobs.TOP_WORDS_BY_DOCUMENT_SQL, data_dir)
+
+
+def test_top_words_by_group_limits_each_task_before_the_shuffle(spark, small_dir):
+    from tests.oracle import physical_plan
+
+    plan = physical_plan(text_jobs.top_words_by_document(spark, small_dir), "simple")
+    lines = plan.splitlines()
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    assert any("Exchange hashpartitioning(doc_name" in line for line in lines[:partial]), plan
