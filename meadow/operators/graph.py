@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 100_000
@@ -279,6 +279,33 @@ def round_summary(trace: DataFrame) -> DataFrame:
     )
 
 
+def rank_changes(trace: DataFrame) -> DataFrame:
+    """How far ranks move in each round of a PageRank trace.
+
+    For each round t, over the pages ranked in both t - 1 and t: their
+    number, the largest and the summed absolute change of rank. Each page's
+    rounds are ordered by a window partitioned by page, at most one row per
+    round, so no window partition grows with the graph.
+    """
+    by_page = Window.partitionBy("page").orderBy("iteration")
+    paired = trace.select(
+        "iteration",
+        "rank",
+        F.lag("iteration").over(by_page).alias("previous_iteration"),
+        F.lag("rank").over(by_page).alias("previous_rank"),
+    )
+    change = F.abs(F.col("rank") - F.col("previous_rank"))
+    return (
+        paired.where(F.col("previous_iteration") == F.col("iteration") - 1)
+        .groupBy("iteration")
+        .agg(
+            F.count(F.lit(1)).alias("compared_pages"),
+            F.max(change).alias("max_change"),
+            F.sum(change).alias("total_change"),
+        )
+    )
+
+
 def pagerank(
     spark: SparkSession,
     edges: DataFrame,

@@ -96,6 +96,11 @@ def pagerank_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.round_summary(_run(spark, data_dir).trace())
 
 
+def pagerank_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages compared, largest and total absolute rank change in each of the ten rounds."""
+    return graph.rank_changes(_run(spark, data_dir).trace())
+
+
 def top_ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty highest-ranked pages after ten rounds, with their position."""
     ranks = _run(spark, data_dir).final_ranks()
@@ -180,3 +185,14 @@ PAGERANK_ROUND_SUMMARY_SQL = (
     + " UNION ALL ".join(f"SELECT CAST({t} AS INTEGER) AS iteration, page, rank FROM r{t}" for t in range(11))
     + ") GROUP BY iteration"
 )
+
+PAGERANK_RANK_CHANGES_SQL = f"""
+SELECT iteration, CAST(count(*) AS BIGINT) AS compared_pages,
+       max(abs(rank - previous_rank)) AS max_change, sum(abs(rank - previous_rank)) AS total_change
+FROM (SELECT iteration, rank,
+             lag(iteration) OVER (PARTITION BY page ORDER BY iteration) AS previous_iteration,
+             lag(rank) OVER (PARTITION BY page ORDER BY iteration) AS previous_rank
+      FROM ({PAGERANK_TRACE_SQL}) trace)
+WHERE previous_iteration = iteration - 1
+GROUP BY iteration
+"""

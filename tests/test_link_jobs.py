@@ -23,6 +23,7 @@ CHECKED = [
     ("pagerank_trace", jobs.PAGERANK_TRACE_SQL),
     ("pagerank_resumable", jobs.PAGERANK_TEN_ROUNDS_SQL),
     ("pagerank_round_summary", jobs.PAGERANK_ROUND_SUMMARY_SQL),
+    ("pagerank_rank_changes", jobs.PAGERANK_RANK_CHANGES_SQL),
 ]
 
 
