@@ -85,6 +85,32 @@ def describe(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) ->
     return wide.select(*by, F.inline(F.array(*entries)))
 
 
+def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Pearson correlation of each pair of ``measures``, over the rows where both are present.
+
+    One aggregation computes every pair (partial aggregation on each task),
+    and the wide row is unpivoted afterwards. A pair with fewer than two rows
+    or a constant side has no defined correlation.
+    """
+    pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i + 1 :]]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        aggs += [
+            F.corr(a, b).alias(f"corr_{i}"),
+            F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias(f"rows_{i}"),
+        ]
+    entries = [
+        F.struct(
+            F.lit(a).alias("measure_a"),
+            F.lit(b).alias("measure_b"),
+            F.col(f"rows_{i}").alias("rows"),
+            F.col(f"corr_{i}").alias("correlation"),
+        )
+        for i, (a, b) in enumerate(pairs)
+    ]
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per distinct value (null is its own value), most frequent first."""
     return (

@@ -53,6 +53,11 @@ def sepal_width_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(_specimens(spark, data_dir), ["sepal_width"]).drop("measure")
 
 
+def measurement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each pair of the four measurements, with the rows it rests on."""
+    return profiling.correlations(_specimens(spark, data_dir), MEASURES)
+
+
 def species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specimens per species label, most frequent first, ties by label, null last."""
     return profiling.value_counts(_specimens(spark, data_dir), "species")
@@ -143,6 +148,14 @@ SEPAL_LENGTH_MEAN_SQL = "SELECT CAST(count(sepal_length) AS BIGINT) AS n, avg(se
 
 DISTINCT_SPECIES_SQL = "SELECT DISTINCT species FROM specimens"
 
+MEASUREMENT_CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, "
+    f"CAST(count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS BIGINT) AS rows, "
+    f"corr({a}, {b}) AS correlation FROM specimens"
+    for i, a in enumerate(MEASURES)
+    for b in MEASURES[i + 1 :]
+)
+
 SEPAL_WIDTH_DESCRIBE_SQL = """
 SELECT CAST(count(sepal_width) AS BIGINT) AS count, avg(sepal_width) AS mean,
        stddev_samp(sepal_width) AS stddev, min(sepal_width) AS min, max(sepal_width) AS max

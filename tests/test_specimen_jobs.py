@@ -16,6 +16,7 @@ CHECKED = [
     ("sepal_length_mean", jobs.SEPAL_LENGTH_MEAN_SQL),
     ("distinct_species", jobs.DISTINCT_SPECIES_SQL),
     ("sepal_width_describe", jobs.SEPAL_WIDTH_DESCRIBE_SQL),
+    ("measurement_correlations", jobs.MEASUREMENT_CORRELATIONS_SQL),
     ("species_counts", jobs.SPECIES_COUNTS_SQL),
     ("widest_sepals_top20", jobs.WIDEST_SEPALS_TOP20_SQL),
     ("species_sql_projection", jobs.SPECIES_SQL_PROJECTION_SQL),
