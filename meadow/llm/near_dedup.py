@@ -8,9 +8,9 @@ the coordinates, not with their product.
 
 Texts that agree in a whole band of coordinates are candidates. They are not paired
 with each other: each is compared with the text of its bucket that meets most others.
-Only what does not match that one is compared with the rest of the bucket, in blocks
-whose results hold likely matches alone. Likely matches are checked on all their
-shingles, and linked texts form groups.
+Only what does not match that one is compared with the rest of the bucket, in blocks,
+which give no more links than they hold texts. All comparisons use all shingles of
+both texts, and linked texts form groups.
 """
 
 from __future__ import annotations
@@ -29,11 +29,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 6
 COORDINATES = BANDS * ROWS
-# Share of equal coordinates from which texts are checked on their shingles: over three
-# standard deviations under SIMILARITY.
-LIKELY = 0.7
 # Texts in a block of comparisons.
-BLOCK = 1000
+BLOCK = 500
 # Bytes of text that are hashed together.
 TOGETHER = 1 << 20
 
@@ -172,20 +169,17 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
 
 
-def text_sketches(texts: pa.Array) -> pa.Array:
-    """Band keys and sketch, one byte for each coordinate, of each text."""
-    keys, sketches = [np.zeros((0, BANDS), np.int64)], []
+def text_bands(texts: pa.Array) -> pa.Array:
+    """The band keys of each text."""
+    keys = [np.zeros((0, BANDS), np.int64)]
     for part in _slices(texts):
         found = dart_sketches(*shingles(part), len(part))
         own = band_keys(found)
         # Texts without words meet only as equal texts.
         own[~found.any(axis=1)] = 0
         keys.append(own)
-        sketches += [row.tobytes() for row in found.astype(np.uint8)]
-    keys = np.concatenate(keys)
-    return pa.StructArray.from_arrays(
-        [_lists(keys.reshape(-1), np.full(len(keys), BANDS)), pa.array(sketches, pa.binary())], ["keys", "sketch"]
-    )
+    found = np.concatenate(keys)
+    return _lists(found.reshape(-1), np.full(len(found), BANDS))
 
 
 def shingle_sets(texts: pa.Array) -> pa.Array:
@@ -199,46 +193,69 @@ def shingle_sets(texts: pa.Array) -> pa.Array:
     return _lists(np.concatenate(values), np.concatenate([np.zeros(0, np.int64), *sizes]))
 
 
+class _Block:
+    """Texts of a block with their shingles, to be compared with one text after another."""
+
+    def __init__(self, nodes: np.ndarray, linked: np.ndarray, sets: pa.Array):
+        self.nodes = nodes
+        self.sizes = np.diff(np.asarray(sets.offsets))
+        self.starts = np.concatenate([[0], np.cumsum(self.sizes[:-1])]).astype(np.int64)
+        self.known, self.codes = np.unique(np.asarray(sets.flatten()), return_inverse=True)
+        # Texts of one group so far have one number; those that match the bucket's leader begin as one.
+        self.groups = np.where(linked, -1, np.arange(len(nodes)))
+
+    def links(self, node: int, own: np.ndarray) -> list[int]:
+        """Texts to link ``node`` with: one of each group that it is similar to."""
+        place = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
+        shared = np.zeros(len(self.known), np.int64)
+        shared[place[self.known[place] == own]] = 1
+        both = np.add.reduceat(shared[self.codes], self.starts)
+        similar = np.flatnonzero((both >= SIMILARITY * (len(own) + self.sizes - both)) & (self.nodes != node))
+        mine = self.groups[self.nodes == node]
+        groups, first = np.unique(self.groups[similar], return_index=True)
+        found = [int(self.nodes[similar[i]]) for g, i in zip(groups, first) if g not in mine]
+        self.groups[np.isin(self.groups, np.concatenate([groups, mine]))] = groups[0] if len(groups) else mine[0] if len(mine) else 0
+        return found
+
+
 def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely matches between the unmatched texts of each block and its other texts.
+    """Links between the unmatched texts of each block and its other texts.
 
-    Rows come sorted by bucket and block, with ``loose`` true for unmatched texts.
+    Rows come sorted by bucket and block, with ``asked`` true for the texts that are
+    compared with all others. Links that others already imply are left out, so there
+    are no more of them than texts.
     """
-    held: list[pa.RecordBatch] = []
     schema = pa.schema([("node", pa.int64()), ("other", pa.int64())])
+    held: list[pa.RecordBatch] = []
 
-    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        node = table["node"].to_numpy()
-        loose = table["loose"].to_numpy()
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        node, asked, linked = (table[c].to_numpy() for c in ("node", "asked", "linked"))
+        sets = table["own"].combine_chunks()
         block = np.stack([table[c].to_numpy() for c in ("bucket", "i", "j")])
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
         cuts = [0, *(np.flatnonzero((block[:, 1:] != block[:, :-1]).any(axis=0)) + 1), len(node)]
         left, right = [], []
         for a, b in zip(cuts, cuts[1:]):
-            members = a + np.flatnonzero(~loose[a:b])
-            for row in a + np.flatnonzero(loose[a:b]):
-                alike = np.count_nonzero(sketch[members] == sketch[row], axis=1) >= LIKELY * COORDINATES
-                found = members[alike & (node[members] != node[row])]
-                left.append(np.full(len(found), node[row]))
-                right.append(node[found])
-        if left:
-            a, b = np.concatenate(left), np.concatenate(right)
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], schema=schema)
+            others, rows = a + np.flatnonzero(~asked[a:b]), a + np.flatnonzero(asked[a:b])
+            if len(others) and len(rows):
+                texts = _Block(node[others], linked[others], sets.take(pa.array(others)))
+                for row in rows:
+                    found = texts.links(node[row], sets[row].values.to_numpy())
+                    left += [node[row]] * len(found)
+                    right += found
+        return pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], schema=schema)
 
     for batch in batches:
         if not batch.num_rows:
             continue
         # The last block of what has come may go on in the next batch.
         table = pa.Table.from_batches([*held, batch])
-        last = [table[c][-1].as_py() for c in ("bucket", "i", "j")]
-        same = np.all([table[c].to_numpy() == v for c, v in zip(("bucket", "i", "j"), last)], axis=0)
+        same = np.all([table[c].to_numpy() == table[c][-1].as_py() for c in ("bucket", "i", "j")], axis=0)
         cut = int(np.argmax(same))
         if cut:
-            yield from compare(table.slice(0, cut))
+            yield compare(table.slice(0, cut))
         held = table.slice(cut).to_batches()
     if held:
-        yield from compare(pa.Table.from_batches(held))
+        yield compare(pa.Table.from_batches(held))
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -284,7 +301,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sketched = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.arrow_udf(text_sketches, "struct<keys:array<bigint>,sketch:binary>")("text").alias("s")).select("doc_id", "digest", "s.*"), "sketches")
+    sketched = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.arrow_udf(text_bands, "array<bigint>")("text").alias("keys")), "bands")
     # Equal texts are represented by one of them.
     texts = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("node")), "texts")
     nodes = sketched.join(texts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
@@ -297,46 +314,48 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader")), "leaders"
     )
     led = stored(members.join(leaders, "bucket"), "led")
-    # Shingles are only needed of texts that share a bucket.
+    # Shingles are only needed of texts that share a bucket. Their number grows with the corpus, so it is never broadcast.
+    candidates = met.select(F.col("node").alias("doc_id")).hint("merge")
     sets = stored(
-        docs.join(met.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("node"), F.arrow_udf(shingle_sets, "array<int>")("text").alias("own")),
+        docs.join(candidates, "doc_id", "left_semi").select(
+            F.col("doc_id").alias("node"), F.arrow_udf(shingle_sets, "array<int>")("text").alias("own")
+        ),
         "shingles",
     )
-
-    def checked(pairs: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("own", "others"))
-        return (
-            pairs.join(sets, "node")
-            .join(sets.select(F.col("node").alias("other"), F.col("own").alias("others")), "other")
-            .where(both >= SIMILARITY * (F.size("own") + F.size("others") - both))
-            .select("node", "other")
-        )
-
-    first = stored(checked(led.where("node <> leader").select("node", F.col("leader").alias("other")).distinct()), "first-links")
-    loose = stored(
-        led.where("node <> leader").join(first.withColumnRenamed("other", "leader"), ["node", "leader"], "left_anti").select("bucket", "node", "n"),
-        "loose",
+    both = F.size(F.array_intersect("own", "others"))
+    first = stored(
+        led.where("node <> leader").select("node", F.col("leader").alias("other")).distinct()
+        .join(sets, "node")
+        .join(sets.select(F.col("node").alias("other"), F.col("own").alias("others")), "other")
+        .where(both >= SIMILARITY * (F.size("own") + F.size("others") - both))
+        .select("node", "other"),
+        "first-links",
+    )
+    matched = first.select("node", F.col("other").alias("leader"), F.lit(True).alias("matched"))
+    linked = F.col("matched").isNotNull() | (F.col("node") == F.col("leader"))
+    marked = stored(
+        led.join(matched, ["node", "leader"], "left").select("bucket", "n", "node", linked.alias("linked")), "marked"
     )
-    open_buckets = loose.groupBy("bucket").agg(F.count("*").alias("n_loose"))
-    rows_i = F.ceil(F.col("n_loose") / BLOCK).cast("int")
-    rows_j = F.ceil(F.col("n") / BLOCK).cast("int")
-
-    def blocks(rows: DataFrame, is_loose: bool) -> DataFrame:
-        own, others = (rows_i, rows_j) if is_loose else (rows_j, rows_i)
-        own = F.pmod(F.xxhash64("node"), own).cast("int")
-        every = F.explode(F.sequence(F.lit(0), others - 1))
-        i, j = (own, every) if is_loose else (every, own)
-        return rows.join(open_buckets, "bucket").select("bucket", i.alias("i"), j.alias("j"), "node", F.lit(is_loose).alias("loose"))
-
-    compared = (
-        blocks(loose, True).unionByName(blocks(members, False))
-        .join(nodes.select("node", "sketch"), "node")
+    open_buckets = marked.where("not linked").groupBy("bucket").agg(F.count("*").alias("n_loose"))
+    rows = marked.join(open_buckets, "bucket")
+    loose_blocks, all_blocks = F.ceil(F.col("n_loose") / BLOCK).cast("int"), F.ceil(F.col("n") / BLOCK).cast("int")
+
+    def blocks(rows: DataFrame, asked: bool) -> DataFrame:
+        """Each row in one part of its own side, and there against every part of the other side."""
+        own, others = (loose_blocks, all_blocks) if asked else (all_blocks, loose_blocks)
+        place, every = F.pmod(F.xxhash64("node"), own).cast("int"), F.explode(F.sequence(F.lit(0), others - 1))
+        i, j = (place, every) if asked else (every, place)
+        return rows.select("bucket", i.alias("i"), j.alias("j"), "node", "linked", F.lit(asked).alias("asked"))
+
+    second = (
+        blocks(rows.where("not linked"), True)
+        .unionByName(blocks(rows, False))
+        .join(sets, "node")
         .repartition("bucket", "i", "j")
         .sortWithinPartitions("bucket", "i", "j")
         .mapInArrow(compare_blocks, "node long, other long")
-        .distinct()
     )
-    links = first.union(checked(compared))
+    links = first.union(second)
     groups = connected(links, f"{folder}/groups")
     found = texts.join(groups, "node", "left").select("digest", F.coalesce("group", "node").alias("group_id"))
     return (
