@@ -29,6 +29,8 @@ WORDS = regex.compile(
 )
 # Characters of text whose chunks are encoded together.
 TOGETHER = 2_000_000
+# Bytes of a word up to which looking at every pair is faster than a queue.
+SHORT = 48
 
 
 class Encoding:
@@ -44,24 +46,27 @@ class Encoding:
         self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in added.items()}
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.added = added
-        self.merges = {}
+        self.merges: dict[tuple[int, int], int] = {}
+        self.joined: list[int] = []
         for rank, pair in enumerate(model["model"]["merges"]):
             left, right = (b"".join(map(value.__getitem__, t)) for t in (pair if isinstance(pair, list) else pair.split(" ")))
-            self.merges[self.ids[left], self.ids[right]] = rank, self.ids[left + right]
-        # The longest token for each first two bytes bounds the search for a match.
+            self.merges[self.ids[left], self.ids[right]] = rank
+            self.joined.append(self.ids[left + right])
+        # The longest token for each first four bytes bounds the search for a match.
         self.longest: dict[bytes, int] = {}
         for token in self.ids:
-            self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 0))
+            if len(token) > 3:
+                self.longest[token[:4]] = max(len(token), self.longest.get(token[:4], 0))
         self.size = max(self.bytes) + 1
         self.pairs = np.zeros(0, dtype=np.int64)
         self.fits = np.zeros(0, dtype=bool)
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        # Ids of chunks and of the words in them; most chunks are one word.
+        self.known: dict[str, bytes] = {}
 
     def greedy(self, word: bytes) -> list[int]:
         tokens, i, n = [], 0, len(word)
         while i < n:
-            end = min(n, i + self.longest.get(word[i : i + 2], 1))
+            end = min(n, i + self.longest.get(word[i : i + 4], 3))
             while (token := self.ids.get(word[i:end])) is None:
                 end -= 1
             tokens.append(token)
@@ -71,22 +76,36 @@ class Encoding:
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: join the pair of the lowest rank, the leftmost first, until none is left."""
         tokens = [self.ids[word[i : i + 1]] for i in range(len(word))]
+        if len(tokens) > SHORT:
+            return self._merge_long(tokens)
+        rank_of, none = self.merges.get, len(self.joined)
+        ranks = [rank_of(pair, none) for pair in zip(tokens, tokens[1:])]
+        while ranks and (rank := min(ranks)) < none:
+            i = ranks.index(rank)
+            tokens[i : i + 2] = [self.joined[rank]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((tokens[i - 1], tokens[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank_of((tokens[i], tokens[i + 1]), none)
+        return tokens
+
+    def _merge_long(self, tokens: list[int]) -> list[int]:
+        """As ``merge``, with the pairs in a queue, so that time grows little faster than the word."""
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-        queue = [
-            (found[0], i, found[1], pair) for i, pair in enumerate(zip(tokens, tokens[1:])) if (found := self.merges.get(pair))
-        ]
+        queue = [(self.merges[pair], i, pair) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in self.merges]
         heapq.heapify(queue)
         while queue:
-            _, i, joined, pair = heapq.heappop(queue)
+            rank, i, pair = heapq.heappop(queue)
             j = after[i]
             if tokens[i] != pair[0] or j >= len(tokens) or tokens[j] != pair[1]:
                 continue
-            tokens[i], tokens[j], after[i] = joined, -1, after[j]
+            tokens[i], tokens[j], after[i] = self.joined[rank], -1, after[j]
             if after[i] < len(tokens):
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(tokens) and (found := self.merges.get((tokens[a], tokens[b]))):
-                    heapq.heappush(queue, (found[0], a, found[1], (tokens[a], tokens[b])))
+                if a >= 0 and b < len(tokens) and (found := (tokens[a], tokens[b])) in self.merges:
+                    heapq.heappush(queue, (self.merges[found], a, found))
         return [t for t in tokens if t >= 0]
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -111,17 +130,21 @@ class Encoding:
         inside = np.flatnonzero(word[1:] == word[:-1])
         wrong = set(word[inside[~self.compatible(tokens[inside], tokens[inside + 1])]].tolist())
         for i, (key, text) in enumerate(zip(words, texts)):
-            self.words[key] = array("I", self.merge(text) if i in wrong else proposed[i]).tobytes()
+            self.known[key] = array("I", self.merge(text) if i in wrong else proposed[i]).tobytes()
 
     def learn(self, chunks: set[str]) -> None:
-        if len(self.chunks) + len(chunks) > REMEMBERED:
-            self.chunks.clear()
-            self.words.clear()
-        new = [(chunk, WORDS.findall(chunk)) for chunk in chunks if chunk not in self.chunks]
-        if words := {word for _, split in new for word in split if word not in self.words}:
-            self.learn_words(list(words))
-        for chunk, split in new:
-            self.chunks[chunk] = b"".join(map(self.words.__getitem__, split))
+        """Encode chunks of text that have not been seen yet."""
+        if len(self.known) + len(chunks) > REMEMBERED:
+            self.known.clear()
+        words, mixed = set(), []
+        for chunk in chunks.difference(self.known):
+            split = WORDS.findall(chunk)
+            words.update(split)
+            if len(split) > 1:
+                mixed.append(chunk)
+        self.learn_words(list(words.difference(self.known)))
+        for chunk in mixed:
+            self.known[chunk] = b"".join(map(self.known.__getitem__, WORDS.findall(chunk)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; added tokens in a text keep their ids."""
@@ -130,7 +153,7 @@ class Encoding:
         self.learn({chunk for parts in chunked for chunks in parts for chunk in chunks})
         encoded = []
         for parts, chunks in zip(split, chunked):
-            ids = [b"".join(map(self.chunks.__getitem__, part)) for part in chunks]
+            ids = [b"".join(map(self.known.__getitem__, part)) for part in chunks]
             marks = [array("I", [self.added[token]]).tobytes() for token in parts[1::2]]
             encoded.append(b"".join(x for pair in zip(ids, [*marks, b""]) for x in pair))
         return encoded
