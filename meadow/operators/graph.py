@@ -121,10 +121,10 @@ def graph_profile(lines: DataFrame, edges: DataFrame) -> DataFrame:
     return stacked.agg(*[F.sum(name).cast("bigint").alias(name) for name in counts])
 
 
-def distinct_page_estimate(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct page names."""
+def distinct_page_estimate(edges: DataFrame) -> DataFrame:
+    """Sketched estimate of the number of distinct page names, within about one percent."""
     names = edges.select(F.explode(F.array("src", "dst")).alias("page"))
-    return names.agg(F.approx_count_distinct("page", rsd).cast("double").alias("pages_estimate"))
+    return names.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("page"), 14)).cast("double").alias("pages_estimate"))
 
 
 class PageRank:
@@ -134,7 +134,8 @@ class PageRank:
     each page's out-degree and salt count for the next round). When
     ``resumable``, ``state_dir/progress`` also records each finished round,
     written only after the round's ranks are committed, and running again with
-    the same ``state_dir`` resumes after the last recorded round. A run in a
+    the same ``state_dir`` resumes after the last recorded round. Runs with another
+    damping or chunk have a state of their own. A run in a
     fresh folder that will never be resumed can skip the record.
     """
 
@@ -148,7 +149,7 @@ class PageRank:
         resumable: bool = True,
     ):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
+        self.state_dir = f"{state_dir.rstrip('/')}/damping={damping}/chunk={chunk}"
         self.iterations = iterations
         self.damping = damping
         self.chunk = chunk

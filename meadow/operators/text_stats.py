@@ -121,10 +121,10 @@ def observed_word_totals(
     return int(metrics["words"]), int(metrics["letters"])
 
 
-def distinct_word_estimate(lines: DataFrame, line_col: str = "line", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens (relative error ``rsd``)."""
+def distinct_word_estimate(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Sketched estimate of the number of distinct tokens, within about one percent."""
     words = lines.select(F.explode(split_words(F.col(line_col))).alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words_estimate"))
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("word"), 14)).cast("double").alias("distinct_words_estimate"))
 
 
 def frequent_words(

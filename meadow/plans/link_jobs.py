@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meadow.operators import graph
-from meadow.session import input_folder, job_folder
+from meadow.session import input_folder, input_version, job_folder
 from meadow.sources.links import parse_links, short_link_lines
 from meadow.tables import read_table, table_path
 
@@ -84,7 +84,8 @@ def pagerank_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     Starting the job again for the same input resumes from the last finished
     round recorded in the shared folder instead of starting over.
     """
-    job = graph.PageRank(spark, input_folder(spark, "pagerank_resumable", table_path(data_dir, "link_lines")))
+    path = table_path(data_dir, "link_lines")
+    job = graph.PageRank(spark, input_folder(spark, "pagerank_resumable", path, input_version(spark, path)))
     job.run(_edges(spark, data_dir))
     out = f"{job.state_dir}/final"
     job.final_ranks().write.mode("overwrite").parquet(out)

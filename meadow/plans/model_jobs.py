@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadow.operators import classification, clustering, features, persistence
-from meadow.session import input_folder, job_folder
-from meadow.tables import read_table
+from meadow.session import input_folder, input_version, job_folder
+from meadow.tables import read_table, table_path
 
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 CLUSTER_FEATURES = (*MEASURES, "species_index")
@@ -135,7 +135,8 @@ def tree_leaf_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the fitted tree scorer for the specimens in ``data_dir`` is saved."""
-    return f"{input_folder(spark, 'species_tree_model', data_dir)}/model"
+    version = input_version(spark, table_path(data_dir, "specimens"))
+    return f"{input_folder(spark, 'species_tree_model', data_dir, version)}/model"
 
 
 def save_tree_model(spark: SparkSession, data_dir: str) -> str:

@@ -60,7 +60,9 @@ def streaming_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per site and hour of request time, late rows included."""
     folder = _folder(spark, "streaming_hourly_requests", data_dir)
     stream = table_stream(spark, data_dir, "site_requests")
-    jobs.hourly_distinct(stream, "request_id", "site_name", "requested_at", f"{folder}/updates", f"{folder}/checkpoint")
+    jobs.hourly_distinct(
+        stream, "request_id", "site_name", "requested_at", f"{folder}/updates", f"{folder}/checkpoint", late_rows="fail"
+    )
     return latest_per_key(spark, f"{folder}/updates", ["site_name", "window_start"], ["requests"])
 
 

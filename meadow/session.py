@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,14 +47,23 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 # Version of the state layout kept in input folders (checkpoints, round tables,
 # saved models). Raise it when a job's state changes shape, so new runs start
 # fresh instead of resuming from state they cannot read.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
-def input_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+def input_version(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the files under ``path``: their names, sizes and times of change."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    row = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def input_folder(spark: SparkSession, job: str, data_dir: str, version: str = "") -> str:
     """Folder of a job under the shared folder, fixed by the job's input folder.
 
     Runs over the same input share it, which is how a stopped job resumes and
-    how one job finds what another saved for the same input.
+    how one job finds what another saved for the same input. Jobs whose saved
+    state holds only for the very same files pass their ``input_version``; streams,
+    which go on when files arrive, do not.
     """
-    key = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    key = hashlib.sha256(f"{data_dir}{version}".encode()).hexdigest()[:16]
     return job_folder(spark, job, f"input-{key}-v{STATE_VERSION}")

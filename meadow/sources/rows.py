@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _pass_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from batches
-
-
 def rebuild_from_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rebuild a table from its distributed rows and ``schema``.
 
-    Each partition's rows leave the JVM as Arrow record batches and come back
-    typed by ``schema`` (names, order, types and nullability), so the round
-    trip is columnar and batched rather than one Python object per row.
+    Columns are matched by name and take the order, types and nullability of
+    ``schema``; the rows never leave the JVM.
     """
-    return rows.mapInArrow(_pass_through, schema)
+    return rows.to(schema)
 
 
 def table_from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:

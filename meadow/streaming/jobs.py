@@ -70,6 +70,7 @@ def hourly_distinct(
     checkpoint: str,
     lateness: str = "96 hours",
     snapshot_every: int = 50,
+    late_rows: str = "warn",
 ) -> None:
     """Distinct ``key`` per ``group`` and hour of ``event_time``, kept up to date.
 
@@ -78,7 +79,8 @@ def hourly_distinct(
     delay between an event and its arrival, so no late row is dropped while
     state for old hours and old keys is still released. Each batch's updated
     hours are kept by :func:`keyed_updates`, with a snapshot of all hours
-    every ``snapshot_every`` batches; read them with ``latest_per_key``.
+    every ``snapshot_every`` batches; read them with ``latest_per_key``. Rows later
+    than ``lateness`` give a warning, or an error with ``late_rows="fail"``.
     """
     watermarked = stream.withWatermark(event_time, lateness)
     unique = watermarked.dropDuplicates([key, event_time])
@@ -88,7 +90,7 @@ def hourly_distinct(
     rows = counts.select(group, F.col("window.start").alias("window_start"), "requests")
     sink = keyed_updates(out, [group, "window_start"], ["requests"], snapshot_every)
     writer = rows.writeStream.outputMode("update").foreachBatch(sink)
-    run_until_caught_up(writer.option("checkpointLocation", checkpoint))
+    run_until_caught_up(writer.option("checkpointLocation", checkpoint), late_rows)
 
 
 def _all_present(columns: Sequence[str]):

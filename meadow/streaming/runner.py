@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -10,23 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` (or ``<name>*.parquet``) arriving in ``folder``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream table ``name`` of ``folder`` as its Parquet files arrive.
+
+    ``<name>.parquet`` is a folder of part files, or one file beside which others
+    named ``<name>*.parquet`` may arrive. All files that have arrived form one batch,
+    since files written together come in no order of time; ``files_per_batch``
+    makes smaller batches for jobs that need no order.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
-def run_until_caught_up(writer) -> None:
-    """Process everything available now, then stop; rethrows a failure of the stream."""
+def run_until_caught_up(writer, late_rows: str = "warn") -> None:
+    """Process everything available now, then stop; rethrows a failure of the stream.
+
+    Rows that came so late that the watermark dropped them give a warning, or an error
+    with ``late_rows="fail"``: unless they repeat earlier rows, the result lacks them.
+    """
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    late = sum(op["numRowsDroppedByWatermark"] for batch in query.recentProgress for op in batch["stateOperators"])
+    if late:
+        message = f"{late} rows arrived later than the watermark allows and were dropped"
+        if late_rows == "fail":
+            raise RuntimeError(message)
+        warnings.warn(message, stacklevel=2)
 
 
 def replace_table(path: str) -> Callable[[DataFrame, int], None]:

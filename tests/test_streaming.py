@@ -165,3 +165,25 @@ def test_lookup_stream_stops_on_unknown_site(spark, tmp_path):
             table_stream(spark, str(src), "site_requests"), directory, "site_name", ["url"],
             ["request_id", "site_name"], str(tmp_path / "out"), str(tmp_path / "ck"),
         )
+
+
+def test_stream_of_a_table_in_many_files(spark, small_dir, tmp_path):
+    table = spark.read.parquet(f"{small_dir}/site_requests.parquet")
+    table.repartition(30).write.parquet(f"{tmp_path}/site_requests.parquet")
+    streamed = stream_jobs.streaming_hourly_requests(spark, str(tmp_path))
+    batch = request_jobs.hourly_requests(spark, small_dir)
+    assert normalized(streamed.collect()) == normalized(batch.collect())
+
+
+def test_rows_behind_the_watermark_fail_the_stream(spark, tmp_path):
+    # Invented requests: the second file holds one that is a month late.
+    stream, folder = f"{tmp_path}/arrivals", str(tmp_path)
+    for day in ("2026-05-20", "2026-05-21", "2026-04-01"):
+        spark.sql(f"SELECT '{day}' AS id, 'a' AS site, TIMESTAMP '{day} 10:00:00' AS at").write.mode("append").parquet(stream)
+        rows = spark.readStream.schema("id string, site string, at timestamp").parquet(stream)
+        arguments = rows, "id", "site", "at", f"{folder}/out", f"{folder}/checkpoint"
+        if day == "2026-04-01":
+            with pytest.raises(RuntimeError, match="later than the watermark"):
+                jobs.hourly_distinct(*arguments, late_rows="fail")
+        else:
+            jobs.hourly_distinct(*arguments)
