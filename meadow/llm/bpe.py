@@ -194,6 +194,8 @@ def decode_ids(ids: Column, vocabulary: Broadcast[str]) -> Column:
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
         decode = encoding(vocabulary.value).decode
-        return pa.array([decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
+        values, borders = np.asarray(lists.values), np.asarray(lists.offsets)
+        spans = zip(borders, borders[1:], lists.is_valid().to_pylist())
+        return pa.array([decode(values[a:b].tolist()) if valid else None for a, b, valid in spans], pa.string())
 
     return text(ids)
