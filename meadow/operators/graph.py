@@ -206,8 +206,7 @@ class PageRank:
         partition before caching, so every round's join reads them in place,
         with no shuffle and no sort; only the share table moves. Each edge
         carries its destination's out-degree and salt count, attached by one
-        outer join on the destination (adaptive execution splits a page
-        linked from a large share of the graph). Lost cache blocks are
+        outer join on the destination, in which one page's links meet in one task. Lost cache blocks are
         rebuilt from the short lineage (scan, parse, distinct, joins).
         """
         unique = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
