@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import re
 from array import array
 
 import numpy as np
@@ -27,12 +28,22 @@ from meadow.llm.tokens import CHUNK, REMEMBERED, SPACES, byte_characters, id_lis
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
+# White space before a space.
+SPACES_MEET = re.compile(f"[{SPACES}] ")
 # Characters of text whose chunks are encoded together.
 TOGETHER = 2_000_000
-# Bytes of a word up to which looking at every pair is faster than a queue.
+# Bytes of the longest words that are merged side by side.
 SHORT = 48
 
 
+def chunks_of(text: str) -> list[str]:
+    """Cut a text at borders that no word crosses: between a character and the white space after it."""
+    if "\0" in text or SPACES_MEET.search(text):
+        return CHUNK.findall(text)
+    # Every space follows a character of a word, which makes all of them borders.
+    return text.replace(" ", "\0 ").split("\0")
+
+
 class Encoding:
     """A byte-level vocabulary with its merges, read from a ``tokenizers`` definition."""
 
@@ -52,46 +63,85 @@ class Encoding:
             left, right = (b"".join(map(value.__getitem__, t)) for t in (pair if isinstance(pair, list) else pair.split(" ")))
             self.merges[self.ids[left], self.ids[right]] = rank
             self.joined.append(self.ids[left + right])
-        # The longest token for each first four bytes bounds the search for a match.
-        self.longest: dict[bytes, int] = {}
-        for token in self.ids:
-            if len(token) > 3:
-                self.longest[token[:4]] = max(len(token), self.longest.get(token[:4], 0))
+        # Lengths of the tokens with each first four bytes, the longest first.
+        self.lengths: dict[bytes, list[int]] = {}
+        for start, size in sorted({(t[:4], len(t)) for t in self.ids if len(t) > 3}, reverse=True):
+            self.lengths.setdefault(start, []).append(size)
+        for sizes in self.lengths.values():
+            sizes += [3, 2, 1]
         self.size = max(self.bytes) + 1
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
+        # Ranks by the ids of a pair in one number, in order; the last entry is above all pairs.
+        ranked = sorted((a * (self.size + 1) + b, rank) for (a, b), rank in self.merges.items())
+        self.rank_keys = np.array([*(key for key, _ in ranked), np.iinfo(np.int64).max])
+        self.key_ranks = np.array([*(rank for _, rank in ranked), len(self.joined)])
+        self.joined_ids = np.array(self.joined, dtype=np.int64)
         self.pairs = np.zeros(0, dtype=np.int64)
         self.fits = np.zeros(0, dtype=bool)
         # Ids of chunks and of the words in them; most chunks are one word.
         self.known: dict[str, bytes] = {}
 
-    def greedy(self, word: bytes) -> list[int]:
-        tokens, i, n = [], 0, len(word)
-        while i < n:
-            end = min(n, i + self.longest.get(word[i : i + 4], 3))
-            while (token := self.ids.get(word[i:end])) is None:
-                end -= 1
-            tokens.append(token)
-            i = end
-        return tokens
-
-    def merge(self, word: bytes) -> list[int]:
-        """The exact encoding: join the pair of the lowest rank, the leftmost first, until none is left."""
-        tokens = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        if len(tokens) > SHORT:
-            return self._merge_long(tokens)
-        rank_of, none = self.merges.get, len(self.joined)
-        ranks = [rank_of(pair, none) for pair in zip(tokens, tokens[1:])]
-        while ranks and (rank := min(ranks)) < none:
-            i = ranks.index(rank)
-            tokens[i : i + 2] = [self.joined[rank]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of((tokens[i - 1], tokens[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank_of((tokens[i], tokens[i + 1]), none)
-        return tokens
+    def greedy(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest tokens that fit, from the left: those of all words in a row, and where each word's end."""
+        tokens, ends = array("q"), array("q")
+        add, ids, lengths = tokens.append, self.ids.get, self.lengths.get
+        for word in words:
+            i, n = 0, len(word)
+            while i < n:
+                for size in lengths(word[i : i + 4], (3, 2, 1)):
+                    # A slice that reaches past the end is the rest of the word.
+                    if (token := ids(word[i : i + size])) is not None:
+                        add(token)
+                        i += size
+                        break
+            ends.append(len(tokens))
+        return np.array(tokens), np.array(ends)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The exact encodings: join the pair of the lowest rank, the leftmost first, until none is left.
+
+        Words take their steps side by side. Long ones go by themselves, so that they
+        do not hold up the others.
+        """
+        merged = [b""] * len(words)
+        short = []
+        for i, word in enumerate(words):
+            if len(word) > SHORT:
+                merged[i] = array("I", self._merge_long(self.byte_ids[list(word)].tolist())).tobytes()
+            else:
+                short.append(i)
+        owner, end, none = np.array(short, dtype=np.int64), self.size, len(self.joined)
+        # Each word is followed by an end mark, which joins with nothing.
+        places = np.cumsum([len(words[i]) for i in short], dtype=np.int64)
+        tokens = np.insert(self.byte_ids[np.frombuffer(b"".join([words[i] for i in short]), np.uint8)], places, end)
+        ranks = self.ranks(tokens, np.roll(tokens, -1))
+        while len(owner):
+            ends = np.flatnonzero(tokens == end)
+            starts = np.concatenate([[0], ends[:-1] + 1])
+            best = np.minimum.reduceat(ranks * len(tokens) + np.arange(len(tokens)), starts)
+            done = best >= none * len(tokens)
+            if done.any():
+                data = tokens.astype("<u4").tobytes()
+                for i, a, b in zip(owner[done].tolist(), starts[done].tolist(), ends[done].tolist()):
+                    merged[i] = data[4 * a : 4 * b]
+            first = best[~done] % len(tokens)
+            tokens[first] = self.joined_ids[ranks[first]]
+            keep = np.repeat(~done, ends - starts + 1)
+            keep[first + 1] = False
+            moved = (np.cumsum(keep) - 1)[first]
+            tokens, ranks, owner = tokens[keep], ranks[keep], owner[~done]
+            for left in (moved - 1, moved):
+                ranks[left] = self.ranks(tokens[left], tokens[left + 1])
+        return merged
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens, or the number of merges where they do not join."""
+        keys = left * (self.size + 1) + right
+        place = np.searchsorted(self.rank_keys, keys)
+        return np.where(self.rank_keys[place] == keys, self.key_ranks[place], len(self.joined))
 
     def _merge_long(self, tokens: list[int]) -> list[int]:
-        """As ``merge``, with the pairs in a queue, so that time grows little faster than the word."""
+        """Merge one word with its pairs in a queue, so that time grows little faster than the word."""
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
         queue = [(self.merges[pair], i, pair) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in self.merges]
         heapq.heapify(queue)
@@ -114,8 +164,9 @@ class Encoding:
         asked = np.unique(pairs)
         new = asked[~np.isin(asked, self.pairs)]
         if len(new):
-            tests = [(int(p) // self.size, int(p) % self.size) for p in new]
-            found = [self.merge(self.bytes[a] + self.bytes[b]) == [a, b] for a, b in tests]
+            tests = np.column_stack([new // self.size, new % self.size])
+            merged = self.merge([self.bytes[a] + self.bytes[b] for a, b in tests.tolist()])
+            found = [ids == test.tobytes() for ids, test in zip(merged, tests.astype("<u4"))]
             order = np.argsort(known := np.concatenate([self.pairs, new]))
             self.pairs, self.fits = known[order], np.concatenate([self.fits, np.array(found, dtype=bool)])[order]
         return self.fits[np.searchsorted(self.pairs, pairs)]
@@ -123,34 +174,37 @@ class Encoding:
     def learn_words(self, words: list[str]) -> None:
         """Encode words that have not been seen yet."""
         texts = [word.encode() for word in words]
-        proposed = [self.greedy(text) for text in texts]
-        sizes = np.fromiter(map(len, proposed), dtype=np.int64, count=len(proposed))
-        tokens = np.fromiter((t for p in proposed for t in p), dtype=np.int64, count=int(sizes.sum()))
-        word = np.repeat(np.arange(len(words)), sizes)
+        tokens, ends = self.greedy(texts)
+        word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
         inside = np.flatnonzero(word[1:] == word[:-1])
-        wrong = set(word[inside[~self.compatible(tokens[inside], tokens[inside + 1])]].tolist())
-        for i, (key, text) in enumerate(zip(words, texts)):
-            self.known[key] = array("I", self.merge(text) if i in wrong else proposed[i]).tobytes()
+        wrong = np.unique(word[inside[~self.compatible(tokens[inside], tokens[inside + 1])]]).tolist()
+        data, start = tokens.astype("<u4").tobytes(), 0
+        for key, end in zip(words, (4 * ends).tolist()):
+            self.known[key] = data[start:end]
+            start = end
+        self.known.update(zip([words[i] for i in wrong], self.merge([texts[i] for i in wrong])))
 
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks of text that have not been seen yet."""
         if len(self.known) + len(chunks) > REMEMBERED:
             self.known.clear()
-        words, mixed = set(), []
+        words, mixed = set(), {}
         for chunk in chunks.difference(self.known):
-            split = WORDS.findall(chunk)
-            words.update(split)
-            if len(split) > 1:
-                mixed.append(chunk)
+            if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
+                words.add(chunk)
+            else:
+                mixed[chunk] = parts = tuple(WORDS.findall(chunk))
+                words.update(parts)
         self.learn_words(list(words.difference(self.known)))
-        for chunk in mixed:
-            self.known[chunk] = b"".join(map(self.known.__getitem__, WORDS.findall(chunk)))
+        for chunk, parts in mixed.items():
+            if len(parts) != 1:
+                self.known[chunk] = b"".join(map(self.known.__getitem__, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; added tokens in a text keep their ids."""
         split = [self.special.split(text) if self.special else [text] for text in texts]
-        chunked = [[CHUNK.findall(part) for part in parts[::2]] for parts in split]
-        self.learn({chunk for parts in chunked for chunks in parts for chunk in chunks})
+        chunked = [list(map(chunks_of, parts[::2])) for parts in split]
+        self.learn(set().union(*[chunks for parts in chunked for chunks in parts]))
         encoded = []
         for parts, chunks in zip(split, chunked):
             ids = [b"".join(map(self.known.__getitem__, part)) for part in chunks]
