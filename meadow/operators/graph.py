@@ -17,11 +17,10 @@ of the graph is split across many tasks instead of one. Each round joins the
 edges with the rank shares of their sources, replicated to each salt of that
 source only, so only the (smaller) share table is shuffled to match the
 edges' partitioning; contributions are summed per destination with map-side
-partial aggregation, which absorbs heavily linked pages. Each edge also
-carries its destination's out-degree and salt count (attached once, before
-the first round), so a round's output already holds what the next round needs
-to form shares: a round is one shuffle of shares and one of partial sums,
-with no join against a per-page table. Every round's ranks are written to a
+partial aggregation, which absorbs heavily linked pages. The out-degrees and
+salt counts that the next round needs go through the same aggregation, so a
+round is one shuffle of shares and one of partial sums, and no join ever
+brings all links of a page into one task. Every round's ranks are written to a
 state folder and read back, which cuts the lineage and lets a stopped run
 resume from its last finished round.
 """
@@ -30,10 +29,12 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 100_000
+# Most sources with several salts that are broadcast to their edges; page names are short.
+BROADCAST_SOURCES = 200_000
 _RANKS = "page string, rank double"
 # A round's table: ranks plus each ranked page's out-degree and salt count
 # (null for a page without outgoing edges, which passes nothing on).
@@ -74,11 +75,41 @@ def adjacency(edges: DataFrame) -> DataFrame:
     )
 
 
-def first_round_contributions(edges: DataFrame) -> DataFrame:
+def salted_sources(unique: DataFrame, chunk: int) -> DataFrame:
+    """Per source of distinct edges: ``src, out_degree, salts``, one salt for each ``chunk`` edges begun."""
+    return (
+        unique.groupBy("src")
+        .agg(F.count(F.lit(1)).alias("out_degree"))
+        .withColumn("salts", F.ceil(F.col("out_degree") / F.lit(chunk)).cast("int"))
+    )
+
+
+def salted_edges(unique: DataFrame, sources: DataFrame) -> DataFrame:
+    """Distinct edges with the ``salt`` that spreads each source's edges over its salts.
+
+    Only sources with several salts are looked up, by a broadcast while they are
+    few. Beyond that they are joined by a shuffle.
+    """
+    split = sources.where("salts > 1").select("src", "salts")
+    if split.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
+        split = F.broadcast(split)
+    salts = F.coalesce("salts", F.lit(1))
+    return unique.join(split, "src", "left").select(
+        "src", F.pmod(F.xxhash64("dst"), salts).cast("int").alias("salt"), "dst"
+    )
+
+
+def every_salt(salts: str) -> Column:
+    """One row for each salt of a source."""
+    return F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
+
+
+def first_round_contributions(edges: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Each distinct edge with its source's out-degree and share ``1.0 / out_degree``."""
     unique = distinct_edges(edges)
-    degrees = unique.groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("out_degree"))
-    return unique.join(degrees, "src").select(
+    sources = salted_sources(unique, chunk)
+    degrees = sources.select("src", every_salt("salts").alias("salt"), F.col("out_degree").cast("int").alias("out_degree"))
+    return salted_edges(unique, sources).join(degrees, ["src", "salt"]).select(
         "src", "dst", "out_degree", (F.lit(1.0) / F.col("out_degree")).alias("contribution")
     )
 
@@ -193,7 +224,7 @@ class PageRank:
             else:
                 ranks = self.round_table(last)
             for t in range(last + 1, self.iterations + 1):
-                ranks = self._commit_round(t, self._step(salted, ranks))
+                ranks = self._commit_round(t, self._step(salted, sources, ranks))
         finally:
             salted.unpersist()
             sources.unpersist()
@@ -204,51 +235,33 @@ class PageRank:
 
         Edges are hash-partitioned on ``(src, salt)`` and sorted within each
         partition before caching, so every round's join reads them in place,
-        with no shuffle and no sort; only the share table moves. Each edge
-        carries its destination's out-degree and salt count, attached by one
-        outer join on the destination, in which one page's links meet in one task. Lost cache blocks are
-        rebuilt from the short lineage (scan, parse, distinct, joins).
+        with no shuffle and no sort; only the share table moves. Lost cache
+        blocks are rebuilt from the short lineage (scan, parse, distinct, salts).
         """
         unique = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-        sources = (
-            unique.groupBy("src")
-            .agg(F.count(F.lit(1)).alias("out_degree"))
-            .withColumn("salts", F.ceil(F.col("out_degree") / F.lit(self.chunk)).cast("int"))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        as_destination = sources.select(
-            F.col("src").alias("dst"), F.col("out_degree").alias("dst_out_degree"), F.col("salts").alias("dst_salts")
-        )
+        sources = salted_sources(unique, self.chunk).persist(StorageLevel.MEMORY_AND_DISK)
         salted = (
-            unique.join(sources.select("src", "salts"), "src")
-            .join(as_destination, "dst", "left")
-            .select(
-                "src",
-                F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
-                "dst",
-                "dst_out_degree",
-                "dst_salts",
-            )
-            .repartition("src", "salt")
-            .sortWithinPartitions("src", "salt")
+            salted_edges(unique, sources).repartition("src", "salt").sortWithinPartitions("src", "salt")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         salted.count()  # build the cache now, so every round's plan sees its partitioning
         unique.unpersist()
         return salted, sources
 
-    def _step(self, salted: DataFrame, ranks: DataFrame) -> DataFrame:
+    def _step(self, salted: DataFrame, sources: DataFrame, ranks: DataFrame) -> DataFrame:
         shares = ranks.where(F.col("salts").isNotNull()).select(
             F.col("page").alias("src"),
-            F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+            every_salt("salts").alias("salt"),
             (F.col("rank") / F.col("out_degree")).alias("share"),
         )
+        # Sources join the sums as rows without a share; pages with nothing else received nothing.
+        own = sources.select(F.col("src").alias("dst"), F.lit(None).cast("double").alias("share"), "out_degree", "salts")
         contributions = (
             salted.join(shares, ["src", "salt"])
+            .select("dst", "share")
+            .unionByName(own, allowMissingColumns=True)
             .groupBy("dst")
-            .agg(
-                F.sum("share").alias("total"),
-                F.max("dst_out_degree").alias("out_degree"),
-                F.max("dst_salts").alias("salts"),
-            )
+            .agg(F.sum("share").alias("total"), F.max("out_degree").alias("out_degree"), F.max("salts").alias("salts"))
+            .where("total is not null")
         )
         return contributions.select(
             F.col("dst").alias("page"),

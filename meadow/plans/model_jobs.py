@@ -163,10 +163,17 @@ def _assign(fitted, rows: DataFrame) -> DataFrame:
 
 
 def fit_species_clusters(spark: SparkSession, data_dir: str):
-    """Fit the label-index, normalise and k-means pipeline; returns it and its input rows."""
+    """The fitted label-index, normalise and k-means pipeline, and its input rows.
+
+    It is fitted once for the same specimen files and then loaded, since another fit
+    may number or place the clusters differently; so all reports describe the same clusters.
+    """
     rows = cluster_input(spark, data_dir)
-    fitted = clustering.kmeans_pipeline(MEASURES, label="species").fit(rows)
-    return fitted, rows
+    version = input_version(spark, table_path(data_dir, "specimens"))
+    path = f"{input_folder(spark, 'species_clusters', data_dir, version)}/model"
+    if not persistence.is_saved(spark, path):
+        persistence.save(clustering.kmeans_pipeline(MEASURES, label="species").fit(rows), path, overwrite=True)
+    return persistence.load_model(path), rows
 
 
 def specimen_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

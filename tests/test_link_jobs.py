@@ -108,6 +108,17 @@ def test_salting_does_not_change_ranks(spark, scratch_dir, tmp_path):
         assert salted[t] == pytest.approx(plain[t])
 
 
+def test_contributions_of_a_hub_meet_by_source_and_salt(spark):
+    # made-up graph with one hub
+    pairs = [("hub", f"p{i}") for i in range(50)] + [("p1", "hub"), ("p1", "p2"), ("hub", "p0")]
+    found = graph.first_round_contributions(_edges(spark, pairs), chunk=7)
+    degrees = {"hub": 50, "p1": 2}
+    expected = sorted((src, dst, degrees[src], 1 / degrees[src]) for src, dst in set(pairs))
+    assert sorted(map(tuple, found.collect())) == expected
+    joins = [line for line in physical_plan(found, "simple").splitlines() if "Join [src" in line]
+    assert joins and all("salt" in line or "BroadcastHashJoin" in line for line in joins)
+
+
 def test_resume_after_stop(spark, scratch_dir, tmp_path):
     pairs = [("1", "3"), ("2", "1"), ("3", "1"), ("3", "4"), ("4", "1"), ("4", "2")]
     expected = _rounds(spark, scratch_dir, pairs, 6)[6]
@@ -139,7 +150,7 @@ def test_round_join_reads_cached_edges_in_place(spark, scratch_dir, small_dir):
     salted, sources = job.prepare(edges)
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        lines = physical_plan(job._step(salted, job.round_table(1)), "simple").splitlines()
+        lines = physical_plan(job._step(salted, sources, job.round_table(1)), "simple").splitlines()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         salted.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -155,6 +156,17 @@ def test_reloaded_kmeans_matches(spark, odd_dir):
     assert refit == direct
 
 
+def test_cluster_reports_share_one_fit(spark, small_dir):
+    assigned = Counter(r.cluster for r in jobs.specimen_kmeans(spark, small_dir).collect())
+    # Another split of the input would lead a new fit elsewhere.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        sizes = {r.cluster: r.rows for r in jobs.kmeans_cluster_sizes(spark, small_dir).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sizes == assigned
+
+
 def test_contingency_adds_up(spark, odd_dir):
     table = jobs.kmeans_species_contingency(spark, odd_dir)
     sizes = {r.cluster: r.rows for r in jobs.kmeans_cluster_sizes(spark, odd_dir).collect()}
