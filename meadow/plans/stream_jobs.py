@@ -13,7 +13,7 @@ from meadow.operators import classification, persistence
 from meadow.plans import model_jobs, request_jobs, specimen_jobs, text_jobs
 from meadow.session import input_folder
 from meadow.streaming import jobs
-from meadow.streaming.runner import latest_per_key, table_stream
+from meadow.streaming.runner import latest_per_key, read_replaced, table_stream
 from meadow.tables import read_table
 
 
@@ -26,7 +26,7 @@ def streaming_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "streaming_species_counts", data_dir)
     stream = table_stream(spark, data_dir, "specimens").select("species")
     jobs.value_counts(stream, "species", f"{folder}/counts", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/counts")
+    return read_replaced(spark, f"{folder}/counts")
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "streaming_word_counts", data_dir)
     stream = table_stream(spark, data_dir, "doc_lines").select("line")
     jobs.word_counts(stream, f"{folder}/counts", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/counts")
+    return read_replaced(spark, f"{folder}/counts")
 
 
 def streaming_word_length_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def streaming_word_length_average(spark: SparkSession, data_dir: str) -> DataFra
     folder = _folder(spark, "streaming_word_length_average", data_dir)
     stream = table_stream(spark, data_dir, "doc_lines").select("line")
     jobs.word_length_totals(stream, f"{folder}/totals", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/totals")
+    return read_replaced(spark, f"{folder}/totals")
 
 
 def streaming_site_url_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def stream_metrics(spark: SparkSession, model: PipelineModel, stream: DataFrame,
     jobs.running_confusion(
         stream, model, model_jobs.MEASURES, "species", "predicted_species", f"{folder}/confusion", f"{folder}/checkpoint"
     )
-    metrics = classification.metrics_from_confusion(spark.read.parquet(f"{folder}/confusion"))
+    metrics = classification.metrics_from_confusion(read_replaced(spark, f"{folder}/confusion"))
     return metrics.withColumnRenamed("test_rows", "scored_rows")
 
 

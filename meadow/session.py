@@ -47,7 +47,7 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 # Version of the state layout kept in input folders (checkpoints, round tables,
 # saved models). Raise it when a job's state changes shape, so new runs start
 # fresh instead of resuming from state they cannot read.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def input_version(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,8 @@
 
 Each call processes everything available and stops (``availableNow``); the
 same call later picks up new input from the checkpoint. Outputs are tables
-that a batch reader can read at any time.
+that a batch reader can read at any time; complete tables are read with
+``runner.read_replaced``.
 """
 
 from __future__ import annotations

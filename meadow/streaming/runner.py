@@ -47,19 +47,41 @@ def run_until_caught_up(writer, late_rows: str = "warn") -> None:
         warnings.warn(message, stacklevel=2)
 
 
+def _newest_version(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.schema("version bigint").parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def replace_table(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink that replaces the table at ``path`` with each batch.
 
     Used with complete output mode: every batch carries the whole current
-    result, so replaying a batch after a restart rewrites the same table.
+    result. It gets a folder of its own, ``path/version=<id>``, and is listed in
+    ``path/versions`` once it is whole, so :func:`read_replaced` finds a whole table at
+    any time. A batch replayed after a restart is left as it was if it is listed.
+    Older versions stay on storage.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        newest = _newest_version(spark, path)
+        if newest is None or newest < batch_id:
+            batch.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+            spark.range(batch_id, batch_id + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{path}/versions")
 
     return write
 
 
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole version of a :func:`replace_table` table."""
+    newest = _newest_version(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no version of {path} has been written yet")
+    return spark.read.parquet(f"{path}/version={newest}")
+
+
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
     """Batch id of the newest committed snapshot under ``path/snapshots``."""
     try:

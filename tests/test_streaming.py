@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from meadow.plans import request_jobs, specimen_jobs, stream_jobs, text_jobs
 from meadow.streaming import jobs
-from meadow.streaming.runner import latest_per_key, table_stream
+from meadow.streaming.runner import latest_per_key, read_replaced, replace_table, table_stream
 from tests.oracle import normalized
 
 
@@ -92,13 +92,13 @@ def test_word_counts_survive_restart(spark, tmp_path):
     _write(src, "doc_lines-1.parquet", [{"line": "a  c "}], LINE_SCHEMA)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     jobs.word_counts(table_stream(spark, str(src), "doc_lines"), out, ck)
-    assert dict(spark.read.parquet(out).collect()) == {"a": 2, "b": 1, "": 2, "c": 1}
+    assert dict(read_replaced(spark, out).collect()) == {"a": 2, "b": 1, "": 2, "c": 1}
     _write(src, "doc_lines-2.parquet", [{"line": "   "}, {"line": "b"}], LINE_SCHEMA)
     jobs.word_counts(table_stream(spark, str(src), "doc_lines"), out, ck)
-    assert dict(spark.read.parquet(out).collect()) == {"a": 2, "b": 2, "": 2, "c": 1}
+    assert dict(read_replaced(spark, out).collect()) == {"a": 2, "b": 2, "": 2, "c": 1}
     totals = str(tmp_path / "totals")
     jobs.word_length_totals(table_stream(spark, str(src), "doc_lines"), totals, str(tmp_path / "ck2"))
-    assert tuple(spark.read.parquet(totals).first()) == (7, 5, 5 / 7)
+    assert tuple(read_replaced(spark, totals).first()) == (7, 5, 5 / 7)
 
 
 REQUEST_SCHEMA = pa.schema(
@@ -187,3 +187,17 @@ def test_rows_behind_the_watermark_fail_the_stream(spark, tmp_path):
                 jobs.hourly_distinct(*arguments, late_rows="fail")
         else:
             jobs.hourly_distinct(*arguments)
+
+
+def test_a_replaced_table_stays_readable_while_it_is_written(spark, scratch_dir):
+    path = f"{scratch_dir}/replaced"
+    write = replace_table(path)
+    write(spark.range(3), 0)
+    # A version that was begun but is not listed yet, as after a stop halfway.
+    spark.range(1).write.parquet(f"{path}/version=1")
+    before = read_replaced(spark, path)
+    assert before.count() == 3
+    write(spark.range(5), 1)
+    write(spark.range(9), 0)
+    assert before.count() == 3
+    assert read_replaced(spark, path).count() == 5
