@@ -306,7 +306,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("node")), "texts")
     nodes = sketched.join(texts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
     banded = nodes.select("node", F.explode("keys").alias("bucket")).where("bucket <> 0")
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # Written first, so that the join can split a bucket that holds much of the corpus.
+    shared = stored(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = stored(banded.join(shared, "bucket"), "members")
     # The text that meets most others is close to what a group of copies was made from.
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
@@ -336,7 +337,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     marked = stored(
         led.join(matched, ["node", "leader"], "left").select("bucket", "n", "node", linked.alias("linked")), "marked"
     )
-    open_buckets = marked.where("not linked").groupBy("bucket").agg(F.count("*").alias("n_loose"))
+    open_buckets = stored(marked.where("not linked").groupBy("bucket").agg(F.count("*").alias("n_loose")), "open-buckets")
     rows = marked.join(open_buckets, "bucket")
     loose_blocks, all_blocks = F.ceil(F.col("n_loose") / BLOCK).cast("int"), F.ceil(F.col("n") / BLOCK).cast("int")
 
