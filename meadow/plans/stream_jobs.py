@@ -1,7 +1,8 @@
 """Streaming jobs over the source tables, each table read as a stream of files.
 
-Folders are named after the input, so running a job again for the same
-input resumes from its checkpoint instead of starting over.
+Folders are named after the input, so running a job again for the same input
+reads only the files that have arrived since. A table that has been replaced is
+read from the start.
 """
 
 from __future__ import annotations
@@ -13,17 +14,17 @@ from meadow.operators import classification, persistence
 from meadow.plans import model_jobs, request_jobs, specimen_jobs, text_jobs
 from meadow.session import input_folder
 from meadow.streaming import jobs
-from meadow.streaming.runner import latest_per_key, read_replaced, table_stream
+from meadow.streaming.runner import latest_per_key, read_replaced, state_folder, table_stream
 from meadow.tables import read_table
 
 
-def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    return input_folder(spark, job, data_dir)
+def _folder(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    return state_folder(spark, input_folder(spark, job, data_dir), data_dir, table)
 
 
 def streaming_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specimens per species label, maintained as specimen rows stream in."""
-    folder = _folder(spark, "streaming_species_counts", data_dir)
+    folder = _folder(spark, "streaming_species_counts", data_dir, "specimens")
     stream = table_stream(spark, data_dir, "specimens").select("species")
     jobs.value_counts(stream, "species", f"{folder}/counts", f"{folder}/checkpoint")
     return read_replaced(spark, f"{folder}/counts")
@@ -31,7 +32,7 @@ def streaming_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every distinct token, maintained as corpus lines stream in."""
-    folder = _folder(spark, "streaming_word_counts", data_dir)
+    folder = _folder(spark, "streaming_word_counts", data_dir, "doc_lines")
     stream = table_stream(spark, data_dir, "doc_lines").select("line")
     jobs.word_counts(stream, f"{folder}/counts", f"{folder}/checkpoint")
     return read_replaced(spark, f"{folder}/counts")
@@ -39,7 +40,7 @@ def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_word_length_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word and letter totals and mean word length over streamed lines."""
-    folder = _folder(spark, "streaming_word_length_average", data_dir)
+    folder = _folder(spark, "streaming_word_length_average", data_dir, "doc_lines")
     stream = table_stream(spark, data_dir, "doc_lines").select("line")
     jobs.word_length_totals(stream, f"{folder}/totals", f"{folder}/checkpoint")
     return read_replaced(spark, f"{folder}/totals")
@@ -47,7 +48,7 @@ def streaming_word_length_average(spark: SparkSession, data_dir: str) -> DataFra
 
 def streaming_site_url_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed requests enriched with site URLs, appended to an output table."""
-    folder = _folder(spark, "streaming_site_url_lookup", data_dir)
+    folder = _folder(spark, "streaming_site_url_lookup", data_dir, "site_requests")
     stream = table_stream(spark, data_dir, "site_requests")
     directory = read_table(spark, data_dir, "site_directory")
     jobs.enrich(
@@ -58,7 +59,7 @@ def streaming_site_url_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per site and hour of request time, late rows included."""
-    folder = _folder(spark, "streaming_hourly_requests", data_dir)
+    folder = _folder(spark, "streaming_hourly_requests", data_dir, "site_requests")
     stream = table_stream(spark, data_dir, "site_requests")
     jobs.hourly_distinct(
         stream, "request_id", "site_name", "requested_at", f"{folder}/updates", f"{folder}/checkpoint", late_rows="fail"
@@ -79,7 +80,7 @@ def streaming_specimen_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     When no tree has been saved for this input yet, one is fitted and saved first.
     """
-    folder = _folder(spark, "streaming_specimen_scoring", data_dir)
+    folder = _folder(spark, "streaming_specimen_scoring", data_dir, "specimens")
     stream = table_stream(spark, data_dir, "specimens")
     jobs.score(
         stream,
@@ -100,7 +101,7 @@ def tree_model_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, and the metrics are read from that table, so they are current
     after every batch. A species the tree never saw counts as misclassified.
     """
-    folder = _folder(spark, "tree_model_stream_metrics", data_dir)
+    folder = _folder(spark, "tree_model_stream_metrics", data_dir, "specimens")
     stream = table_stream(spark, data_dir, "specimens")
     return stream_metrics(spark, saved_tree(spark, data_dir), stream, folder)
 

@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, dict[str, str]]:
+    """Where the files of a table lie, and the reader options that pick them there."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if any(file.endswith(f"/{name}.parquet") for file in spark.read.parquet(path).inputFiles()):
+        return folder, {"pathGlobFilter": f"{name}*.parquet"}
+    return path, {}
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream table ``name`` of ``folder`` as its Parquet files arrive.
 
@@ -19,16 +27,40 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     since files written together come in no order of time; ``files_per_batch``
     makes smaller batches for jobs that need no order.
     """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    table = spark.read.parquet(path)
-    reader = spark.readStream.schema(table.schema)
+    path, options = _table_files(spark, folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
-        return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
     return reader.parquet(path)
 
 
+def state_folder(spark: SparkSession, job_folder: str, folder: str, name: str) -> str:
+    """The folder under ``job_folder`` for the state of a stream over table ``name``.
+
+    It stays the same while files only arrive, so the stream goes on where it stopped.
+    The files that earlier calls found are listed beside it. Once one of them has changed
+    or gone, the table has been replaced, and the stream starts over in a new folder.
+    """
+    path, options = _table_files(spark, folder, name)
+    found = spark.read.format("binaryFile").options(**options).load(path).select("path", "length", "modificationTime")
+    listing = f"{job_folder}/files"
+    try:
+        listed = spark.read.schema("run int, path string, length long, modificationTime timestamp").parquet(listing)
+        run = listed.agg(F.max("run")).first()[0]
+    except AnalysisException:
+        run = None
+    if run is None:
+        run, new = 0, found
+    else:
+        known = listed.where(F.col("run") == run).drop("run")
+        if known.join(found, found.columns, "left_anti").isEmpty():
+            new = found.join(known, found.columns, "left_anti")
+        else:
+            run, new = run + 1, found
+    new.select(F.lit(run).alias("run"), "*").write.mode("append").parquet(listing)
+    return f"{job_folder}/{run}"
+
+
 def run_until_caught_up(writer, late_rows: str = "warn") -> None:
     """Process everything available now, then stop; rethrows a failure of the stream.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from meadow.plans import request_jobs, specimen_jobs, stream_jobs, text_jobs
+from meadow.session import input_folder
 from meadow.streaming import jobs
 from meadow.streaming.runner import latest_per_key, read_replaced, replace_table, table_stream
 from tests.oracle import normalized
@@ -201,3 +203,24 @@ def test_a_replaced_table_stays_readable_while_it_is_written(spark, scratch_dir)
     write(spark.range(9), 0)
     assert before.count() == 3
     assert read_replaced(spark, path).count() == 5
+
+
+def test_streams_go_on_with_new_files_and_start_over_on_a_replaced_table(spark, small_dir, tmp_path):
+    table, path = spark.read.parquet(f"{small_dir}/site_requests.parquet"), f"{tmp_path}/site_requests.parquet"
+    early = table.where("logged_at < '2026-04-01'").repartition(7)
+    early.write.parquet(path)
+    _same(stream_jobs.streaming_hourly_requests(spark, str(tmp_path)), request_jobs.hourly_requests(spark, str(tmp_path)))
+    [checkpoint] = _offsets(spark, "streaming_hourly_requests", tmp_path)
+    before = len(list(checkpoint.iterdir()))
+    table.where("logged_at >= '2026-04-01'").repartition(5).write.mode("append").parquet(path)
+    _same(stream_jobs.streaming_hourly_requests(spark, str(tmp_path)), request_jobs.hourly_requests(spark, small_dir))
+    assert len(list(checkpoint.iterdir())) > before
+    early.where("site_name < 'M'").write.mode("overwrite").parquet(path)
+    _same(stream_jobs.streaming_hourly_requests(spark, str(tmp_path)), request_jobs.hourly_requests(spark, str(tmp_path)))
+    assert len(_offsets(spark, "streaming_hourly_requests", tmp_path)) == 2
+
+
+def _offsets(spark, job, data_dir):
+    """Folders with the batches that each run of a stream over ``data_dir`` has begun."""
+    folder = input_folder(spark, job, str(data_dir)).removeprefix("file:")
+    return sorted(Path(folder).glob("*/checkpoint/offsets"))
