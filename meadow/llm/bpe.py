@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meadow.llm.tokens import CHUNK, REMEMBERED, SPACES, byte_characters, id_lists
+from meadow.llm.tokens import CHUNK, SPACES, byte_characters, id_lists
 
 # How byte-level vocabularies split a text into words.
 WORDS = regex.compile(
@@ -32,6 +32,8 @@ WORDS = regex.compile(
 SPACES_MEET = re.compile(f"[{SPACES}] ")
 # Characters of text whose chunks are encoded together.
 TOGETHER = 2_000_000
+# Distinct chunks whose ids a worker remembers; about 200 bytes each.
+REMEMBERED = 1_000_000
 # Bytes of the longest words that are merged side by side.
 SHORT = 48
 

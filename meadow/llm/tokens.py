@@ -23,7 +23,7 @@ SPACES = "\t\n\v\f\r \x85\xa0                　
 CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 
 # Distinct chunks whose ids a worker remembers; about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
