@@ -78,8 +78,9 @@ class Encoding:
         self.rank_keys = np.array([*(key for key, _ in ranked), np.iinfo(np.int64).max])
         self.key_ranks = np.array([*(rank for _, rank in ranked), len(self.joined)])
         self.joined_ids = np.array(self.joined, dtype=np.int64)
-        self.pairs = np.zeros(0, dtype=np.int64)
-        self.fits = np.zeros(0, dtype=bool)
+        # Pairs of tokens looked up so far, in order, and whether they fit; the last entry is above all pairs.
+        self.pairs = np.array([np.iinfo(np.int64).max])
+        self.fits = np.array([False])
         # Ids of chunks and of the words in them; most chunks are one word.
         self.known: dict[str, bytes] = {}
 
@@ -163,15 +164,17 @@ class Encoding:
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each two tokens are the encoding of their joined text."""
         pairs = left.astype(np.int64) * self.size + right
-        asked = np.unique(pairs)
-        new = asked[~np.isin(asked, self.pairs)]
-        if len(new):
+        place = np.searchsorted(self.pairs, pairs)
+        fits, missing = self.fits[place], np.flatnonzero(self.pairs[place] != pairs)
+        if len(missing):
+            new, which = np.unique(pairs[missing], return_inverse=True)
             tests = np.column_stack([new // self.size, new % self.size])
             merged = self.merge([self.bytes[a] + self.bytes[b] for a, b in tests.tolist()])
-            found = [ids == test.tobytes() for ids, test in zip(merged, tests.astype("<u4"))]
-            order = np.argsort(known := np.concatenate([self.pairs, new]))
-            self.pairs, self.fits = known[order], np.concatenate([self.fits, np.array(found, dtype=bool)])[order]
-        return self.fits[np.searchsorted(self.pairs, pairs)]
+            found = np.array([ids == test.tobytes() for ids, test in zip(merged, tests.astype("<u4"))])
+            fits[missing] = found[which]
+            places = np.searchsorted(self.pairs, new)
+            self.pairs, self.fits = np.insert(self.pairs, places, new), np.insert(self.fits, places, found)
+        return fits
 
     def learn_words(self, words: list[str]) -> None:
         """Encode words that have not been seen yet."""
