@@ -1,13 +1,18 @@
 """Find licence statements in documents and name their families.
 
-A logistic regression over single words and word pairs reads every paragraph. It is trained on the
-notices below, worded in several ways, and on sentences that only sound like them.
-Those stand for the unknown class, whose least probability is set on held-out
-wordings. What the classifier names is confirmed against the notices of that family.
+A logistic regression over single words and word pairs reads every paragraph that could
+hold a statement. It is trained on the notices below, worded in several ways, and on
+sentences that only sound like them. Those stand for the unknown class, whose least
+probability is set on held-out wordings. What the classifier names is confirmed against
+the names and notices of that family.
+
+A paragraph is a line, or a line with those after it where a notice is wrapped.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, NGram, SQLTransformer, StringIndexer
@@ -47,6 +52,45 @@ NOTICES = {
         "© 2021 All rights reserved worldwide",
     ),
 }
+# Identifiers that files and package descriptions give in place of a name, and headings of licence texts.
+IDENTIFIERS = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache-2.0",),
+    "GPL": ("GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "GPL-2.0", "GPL-3.0", "GPL", "GPLv2"),
+    "LGPL": ("LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "LGPL-3.0", "LGPL", "LGPLv2.1"),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "MPL-2.0": ("MPL-2.0",),
+    "CC-BY": ("CC-BY-4.0", "CC-BY-3.0"),
+    "CC-BY-SA": ("CC-BY-SA-4.0", "CC-BY-SA-3.0"),
+    "CC-BY-NC": ("CC-BY-NC-4.0", "CC-BY-NC-3.0"),
+    "public-domain": ("CC0-1.0",),
+}
+IDENTIFIED = ("SPDX-License-Identifier: {}", "License: {}", "Licensed under {}")
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License (MIT)"),
+    "Apache-2.0": ("Apache License", "Apache License Version 2.0, January 2004"),
+    "GPL": ("GNU General Public License", "GNU General Public License Version 3, 29 June 2007"),
+    "LGPL": ("GNU Lesser General Public License", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License"),
+    "MPL-2.0": ("Mozilla Public License", "Mozilla Public License Version 2.0"),
+}
+# Words that name a family where they follow each other, whatever FILLER stands between them.
+MARKS = {
+    "MIT": ("mit license", "license mit"),
+    "Apache-2.0": ("apache license", "apache 2.0", "license apache"),
+    "GPL": ("gnu general public license", "gpl", "gplv2", "gplv3"),
+    "LGPL": ("gnu lesser general public license", "lgpl", "lgplv2.1", "lgplv3"),
+    "BSD": ("bsd license", "license bsd", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"),
+    "MPL-2.0": ("mozilla public license", "mpl 2.0"),
+    "CC-BY": ("cc by 4.0", "cc by 3.0", "license cc by", "creative commons attribution"),
+    "CC-BY-SA": ("cc by sa", "creative commons attribution sharealike"),
+    "CC-BY-NC": ("cc by nc", "creative commons attribution noncommercial"),
+    "public-domain": ("cc0 1.0",),
+    "all-rights-reserved": ("all rights reserved",),
+}
+FILLER = ("a", "the", "terms", "of", "version", "under", "identifier")
+# Words that count as "license" in marks.
+LICENSE = ("licence", "licensed", "licenced")
 WORDINGS = (
     "{}", "Licensed under {}", "Released under {}", "This work is licensed under {}", "This file is distributed under {}",
     "The code is available under {}", "Published under {}", "See {} for details", "License: {}",
@@ -69,8 +113,12 @@ HELD_OUT_UNKNOWN = (
     "His fishing license is valid for version two of the form", "Rights come with duties", "The file was reserved for the public",
     "Er spielt mit dem Ball", "She works under the general", "The work is distributed over three days",
 )
-# Share of a notice's words that a paragraph must hold to be confirmed.
+# Share of a notice's words that a paragraph must hold to be confirmed, if no mark does it.
 CONFIRMED = 0.75
+# Words after a line that are read with it: twice those of the longest notice, as comment signs may stand between them.
+FOLLOWING = 2 * max(len(text.split()) for texts in NOTICES.values() for text in texts)
+# At the start of each line, the line and the words after it up to a blank line.
+JOINED = rf"(?md)^(?=([^\n]*+(?:\n?[^\S\n]*+\S++[^\S\n]*+){{0,{FOLLOWING}}}+))"
 
 
 def _rows(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
@@ -82,8 +130,29 @@ def _worded(wordings: tuple[str, ...]) -> list[tuple[str, str]]:
     return [(family, wording.format(name)) for family, names in NAMES.items() for name in names for wording in wordings]
 
 
+WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+(?:\.\p{N}+)*)"), F.lit(1))
+    return F.regexp_extract_all(F.lower(text), F.lit(f"({WORD})"), F.lit(1))
+
+
+def _distinct_words(text: str) -> list[str]:
+    return sorted(set(re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())))
+
+
+def _cues() -> str:
+    """A pattern that every paragraph matches which can be confirmed.
+
+    A notice may lack some of its words. Of one more than those, its longest, a paragraph must hold one.
+    """
+    cues = {max(mark.split(), key=len) for marks in MARKS.values() for mark in marks}
+    for text in [text for texts in (*NAMES.values(), *NOTICES.values()) for text in texts]:
+        words = sorted(_distinct_words(text), key=lambda w: (-len(w), w == "by", w))
+        cues.update(words[: int(len(words) * (1 - CONFIRMED)) + 1])
+    # Marks take "licence" and "licensed" for "license".
+    cues |= {"license", *LICENSE}
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(re.escape(cue) for cue in sorted(cues))})(?![\p{{L}}\p{{N}}])"
 
 
 class LicenseClassifier:
@@ -96,6 +165,8 @@ class LicenseClassifier:
     def train(cls, spark: SparkSession) -> LicenseClassifier:
         """Fit on the notices above. The corpus plays no part, so every corpus gets the same model."""
         known = _worded(WORDINGS) + [(family, text) for family, texts in NOTICES.items() for text in texts for _ in range(6)]
+        known += [(family, wording.format(name)) for family, names in IDENTIFIERS.items() for name in names for wording in IDENTIFIED]
+        known += [(family, text) for family, texts in HEADINGS.items() for text in texts]
         rows = _rows(spark, known + [("unknown", text) for text in UNKNOWN for _ in range(6)])
         model = Pipeline(
             stages=[
@@ -128,16 +199,42 @@ class LicenseClassifier:
 
 
 def _likeness(words: Column, family: Column) -> Column:
-    """The largest share of a notice's words, of all notices of a family, that a paragraph holds."""
-    texts = {f: [*NAMES.get(f, ()), *NOTICES.get(f, ())] for f in {**NAMES, **NOTICES}}
-    result = F.lit(0.0)
-    for name, notices in texts.items():
-        shares = [
-            F.size(F.array_intersect(words, F.array_distinct(_words(F.lit(text))))) / F.size(F.array_distinct(_words(F.lit(text))))
-            for text in notices
-        ]
-        result = F.when(family == name, F.greatest(*shares, F.lit(0.0))).otherwise(result)
-    return result
+    """1 if a mark of the family stands in a paragraph, else the largest share of a notice's words that it holds."""
+    telling = F.filter(words, lambda w: ~w.isin(*FILLER))
+    telling = F.transform(telling, lambda w: F.when(w.isin(*LICENSE), "license").otherwise(w))
+    line = F.concat(F.lit(" "), F.array_join(telling, " "), F.lit(" "))
+    families = {**NAMES, **NOTICES}
+    notices = {f: [_distinct_words(text) for text in (*NAMES.get(f, ()), *NOTICES.get(f, ()))] for f in families}
+    marks = {f: [f" {mark} " for mark in MARKS[f]] for f in families}
+
+    def own(values: dict[str, list]) -> Column:
+        return F.create_map(*[F.lit(value) for pair in values.items() for value in pair])[family]
+
+    shares = F.transform(own(notices), lambda notice: F.size(F.array_intersect(words, notice)) / F.size(notice))
+    return F.when(F.exists(own(marks), line.contains), 1.0).otherwise(F.array_max(shares))
+
+
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """Lines that may state a licence, each alone and, as ``joined``, with the lines after it.
+
+    Joined rows also have the ``line`` alone and what is joined at the lines ``before`` and ``after``.
+    """
+    cues = _cues()
+    joined = F.regexp_extract_all("text", F.lit(JOINED), F.lit(1))
+    lines = F.arrays_zip(
+        F.split("text", "\n").alias("line"),
+        joined.alias("here"),
+        F.concat(F.array(F.lit("")), joined).alias("before"),
+        F.slice(joined, 2, F.greatest(F.size(joined), F.lit(1))).alias("after"),
+    )
+    rows = docs.where(F.lower("text").rlike(cues)).select("doc_id", F.posexplode(lines).alias("paragraph_no", "l")).select("doc_id", "paragraph_no", "l.*")
+    alone, more = F.struct(F.lit(False).alias("joined"), F.col("line").alias("paragraph")), F.struct(F.lit(True).alias("joined"), F.col("here").alias("paragraph"))
+    return (
+        rows.where(F.lower("here").rlike(cues) | F.lower("line").rlike(cues))
+        .select("*", F.inline(F.when(F.col("here") == F.col("line"), F.array(alone)).otherwise(F.array(alone, more))))
+        .where(F.lower("paragraph").rlike(cues))
+        .drop("here")
+    )
 
 
 def find_licenses(docs: DataFrame, classifier: LicenseClassifier | None = None) -> DataFrame:
@@ -145,14 +242,21 @@ def find_licenses(docs: DataFrame, classifier: LicenseClassifier | None = None)
 
     Columns: ``doc_id``, ``paragraph_no`` (lines of the text, from 0), ``family``,
     ``probability``, ``likeness`` to the closest notice of that family, and
-    ``paragraph``. Documents without a statement have no row; nor do null and empty
-    texts. Repeated documents and null ids are read like any other.
+    ``paragraph``. A notice wrapped over lines has one row, with the number of the line
+    where it starts and the text from there on. Documents without a statement have no
+    row; nor do null and empty texts. Repeated documents and null ids are read like any other.
     """
     classifier = classifier or LicenseClassifier.train(docs.sparkSession)
-    paragraphs = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph"))
-    named = classifier.score(paragraphs).where(F.col("probability") >= classifier.least)
+    named = classifier.score(_paragraphs(docs)).where(F.col("probability") >= classifier.least)
+
+    def likeness(text: str) -> Column:
+        return _likeness(_words(F.coalesce(text, F.lit(""))), F.col("found"))
+
+    # Joined lines are confirmed from several starts. The last that holds most of the notice counts.
+    starts = (likeness("line") < CONFIRMED) & (likeness("after") < F.col("likeness")) & (likeness("before") <= F.col("likeness"))
     return (
         named.withColumn("likeness", _likeness(F.col("words"), F.col("found")))
         .where(F.col("likeness") >= CONFIRMED)
+        .where(~F.col("joined") | starts)
         .select("doc_id", "paragraph_no", F.col("found").alias("family"), "probability", "likeness", "paragraph")
     )

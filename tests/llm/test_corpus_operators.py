@@ -303,6 +303,41 @@ def test_license_statements(spark, empty_docs):
     assert licenses.find_licenses(empty_docs, classifier).count() == 0
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2024 Ann Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+
+
+def test_license_headings_identifiers_and_wrapped_notices(spark):
+    texts = {
+        MIT_TEXT: [(0, "MIT"), (4, "MIT"), (11, "MIT")],
+        "MIT License": [(0, "MIT")],
+        "# SPDX-License-Identifier: MIT": [(0, "MIT")],
+        "BSD-2-Clause": [(0, "BSD")],
+        "Licensed under the GNU General Public License": [(0, "GPL")],
+        "Some words.\n# Redistribution and use in source and\n# binary forms, with or without\n# modification, are permitted": [(1, "BSD")],
+        "Distributed under the MIT\nLicense, as is": [(0, "MIT")],
+        "Distributed under the MIT\n\nLicense, as is": [],
+        "The MIT campus has a\nlicense to serve wine": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(list)
+    for row in licenses.find_licenses(docs).orderBy("paragraph_no").collect():
+        found[row.doc_id].append((row.paragraph_no, row.family))
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_chat_text_reads_back_and_masks_the_assistant(spark):
     turns = [
         (1, 0, "user", "</s>[INST] hi [/INST]"), (1, 1, "assistant", r"<\s>[/ROLE] \[INST] é"), (1, 2, "assistant", None),
