@@ -35,14 +35,22 @@ LOOKALIKES = str.maketrans(
 ) | {0xFF01 + i: 0x21 + i for i in range(94)}
 DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())}
 _DIGIT = "(?:" + "|".join(DIGITS) + ")"
+_DOT = r"(?:\.|\s?[\[({<]\s?dot\s?[\])}>]\s?|\sdot\s)"
 DISGUISE = re.compile(
     rf"(?P<at>\s?[\[({{<]\s?at\s?[\])}}>]\s?|(?<=\S)\sat\s(?=[\w-]+\s?[\[({{<]?\s?dot\b))"
     rf"|(?P<dot>\s?[\[({{<]\s?dot\s?[\])}}>]\s?|(?<=\w)\sdot\s(?=\w))"
+    rf"|(?P<bare>(?<=\S)\sat\s(?=(?:[a-z0-9-]+{_DOT})+[a-z]{{2,}}\b))"
     rf"|(?P<digits>\b(?:plus[ -])?{_DIGIT}(?:[ -]{_DIGIT})+\b)",
     re.IGNORECASE,
 )
 MAYBE_DISGUISED = re.compile(
-    rf"[\[({{<\s](?:\s?(?:at|dot)\s?[\])}}>]|dot\s)|\b{_DIGIT}[ -]{_DIGIT}\b", re.IGNORECASE
+    rf"[\[({{<\s](?:\s?(?:at|dot)\s?[\])}}>]|dot\s|at\s[a-z0-9-]+\.[a-z0-9])|\b{_DIGIT}[ -]{_DIGIT}\b", re.IGNORECASE
+)
+# Words before a mailbox name, and words that are none though they stand before "at" and a domain.
+CONTACT = frozenset("mail email e-mail mailto contact write reach ask address reply send sent from cc".split())
+NO_MAILBOX = frozenset(
+    "a all and are available be details e.g found go her here hosted him i.e is it look looked looking looks me more now online or"
+    " page read see site start that them there this up us visit was web website you".split()
 )
 FOREIGN = re.compile("[Ͱ-ԯ！-～]")
 
@@ -84,6 +92,24 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _ends_in_mailbox(line: str) -> bool:
+    """Whether the last word before a bare "at" is a mailbox name rather than prose such as "look at example.com".
+
+    It is one if it has a digit, dot or underscore inside, follows a word such as "mail" or
+    "write to", or begins the line in lower case.
+    """
+    *before, name = line.split()
+    name = name.lstrip("<([\"':")
+    if not name or not LOCAL_PART.issuperset(name) or not name[0].isalpha() or name.lower().strip(".") in NO_MAILBOX:
+        return False
+    if any(c.isdigit() or c in "._" for c in name[:-1]) or name[-1].isdigit():
+        return True
+    before = [word.strip("<([\"',:;.").lower() for word in before[-6:]]
+    if not before:
+        return name.islower()
+    return before[-1] in CONTACT or before[-1] == "to" and not CONTACT.isdisjoint(before)
+
+
 def normalise(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and where its parts start in it and in the source."""
     parts, places, sources, length, done = [], [0], [0], 0, 0
@@ -97,12 +123,14 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
 
     text = text.translate(LOOKALIKES)
     for found in DISGUISE.finditer(text):
+        if found["bare"] and not _ends_in_mailbox(text[max(text.rfind("\n", 0, found.start()) + 1, found.start() - 200) : found.start()]):
+            continue
         keep(text[done : found.start()], done)
         if found["digits"]:
             for word in re.finditer(r"[a-z]+", found[0], re.IGNORECASE):
                 keep(DIGITS.get(word[0].lower(), "+"), found.start() + word.start())
         else:
-            keep("@" if found["at"] else ".", found.start())
+            keep("@" if found["at"] or found["bare"] else ".", found.start())
         done = found.end()
     keep(text[done:], done)
     return "".join(parts), places, sources

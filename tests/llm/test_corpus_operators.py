@@ -237,6 +237,11 @@ CONTACTS = [
     ("write to ann.lee@mail.example.com now", [("email", "ann.lee@mail.example.com")]),
     ("ann (at) example (dot) com", [("email", "ann (at) example (dot) com")]),
     ("ann at example dot com.", [("email", "ann at example dot com")]),
+    ("ann at example.com", [("email", "ann at example.com")]),
+    ("ann at mail.example dot com", [("email", "ann at mail.example dot com")]),
+    ("Please write to Ann at mail.example.com, or ann.lee at example.org.", [("email", "Ann at mail.example.com"), ("email", "ann.lee at example.org")]),
+    ("look at example.com", []), ("The server at example.com is down. Contact us at example.com", []),
+    ("We met at 10.30 and looked at docs.example.org", []), ("Documentation at docs.example.org", []),
     ("аnn@example.com", [("email", "аnn@example.com"), ("email", "nn@example.com")]),
     ("server 10.0.0.255 not 10.0.0.256", [("ip", "10.0.0.255")]),
     ("card 4111 1111 1111 1111.", [("card", "4111 1111 1111 1111")]),
