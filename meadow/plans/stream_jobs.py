@@ -14,12 +14,12 @@ from meadow.operators import classification, persistence
 from meadow.plans import model_jobs, request_jobs, specimen_jobs, text_jobs
 from meadow.session import input_folder
 from meadow.streaming import jobs
-from meadow.streaming.runner import latest_per_key, read_replaced, state_folder, table_stream
+from meadow.streaming.runner import LateRowsError, latest_per_key, read_replaced, state_folder, table_stream
 from meadow.tables import read_table
 
 
-def _folder(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
-    return state_folder(spark, input_folder(spark, job, data_dir), data_dir, table)
+def _folder(spark: SparkSession, job: str, data_dir: str, table: str, start_over: bool = False) -> str:
+    return state_folder(spark, input_folder(spark, job, data_dir), data_dir, table, start_over)
 
 
 def streaming_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,24 @@ def streaming_site_url_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct requests per site and hour of request time, late rows included."""
-    folder = _folder(spark, "streaming_hourly_requests", data_dir, "site_requests")
-    stream = table_stream(spark, data_dir, "site_requests")
-    jobs.hourly_distinct(
-        stream, "request_id", "site_name", "requested_at", f"{folder}/updates", f"{folder}/checkpoint", late_rows="fail"
-    )
+    """Distinct requests per site and hour of request time, late rows included.
+
+    Requests that arrive later than the watermark allows make the stream start over: all
+    files then form its first batch, from which no watermark drops anything.
+    """
+
+    def count(start_over: bool) -> str:
+        folder = _folder(spark, "streaming_hourly_requests", data_dir, "site_requests", start_over)
+        stream = table_stream(spark, data_dir, "site_requests")
+        jobs.hourly_distinct(
+            stream, "request_id", "site_name", "requested_at", f"{folder}/updates", f"{folder}/checkpoint", late_rows="fail"
+        )
+        return folder
+
+    try:
+        folder = count(start_over=False)
+    except LateRowsError:
+        folder = count(start_over=True)
     return latest_per_key(spark, f"{folder}/updates", ["site_name", "window_start"], ["requests"])
 
 

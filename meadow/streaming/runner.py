@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class LateRowsError(RuntimeError):
+    """The watermark dropped rows, and the state that the stream has saved lacks them."""
+
+
 def _table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, dict[str, str]]:
     """Where the files of a table lie, and the reader options that pick them there."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
@@ -34,12 +38,13 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(path)
 
 
-def state_folder(spark: SparkSession, job_folder: str, folder: str, name: str) -> str:
+def state_folder(spark: SparkSession, job_folder: str, folder: str, name: str, start_over: bool = False) -> str:
     """The folder under ``job_folder`` for the state of a stream over table ``name``.
 
     It stays the same while files only arrive, so the stream goes on where it stopped.
     The files that earlier calls found are listed beside it. Once one of them has changed
     or gone, the table has been replaced, and the stream starts over in a new folder.
+    With ``start_over`` it does so in any case; later calls then go on from there.
     """
     path, options = _table_files(spark, folder, name)
     found = spark.read.format("binaryFile").options(**options).load(path).select("path", "length", "modificationTime")
@@ -53,7 +58,7 @@ def state_folder(spark: SparkSession, job_folder: str, folder: str, name: str) -
         run, new = 0, found
     else:
         known = listed.where(F.col("run") == run).drop("run")
-        if known.join(found, found.columns, "left_anti").isEmpty():
+        if not start_over and known.join(found, found.columns, "left_anti").isEmpty():
             new = found.join(known, found.columns, "left_anti")
         else:
             run, new = run + 1, found
@@ -75,7 +80,7 @@ def run_until_caught_up(writer, late_rows: str = "warn") -> None:
     if late:
         message = f"{late} rows arrived later than the watermark allows and were dropped"
         if late_rows == "fail":
-            raise RuntimeError(message)
+            raise LateRowsError(message)
         warnings.warn(message, stacklevel=2)
 
 

@@ -220,6 +220,18 @@ def test_streams_go_on_with_new_files_and_start_over_on_a_replaced_table(spark,
     assert len(_offsets(spark, "streaming_hourly_requests", tmp_path)) == 2
 
 
+def test_hourly_requests_start_over_for_rows_behind_the_watermark(spark, tmp_path):
+    # Made-up requests: the second file holds one that is 40 days older than the newest.
+    path = tmp_path / "site_requests.parquet"
+    path.mkdir()
+    _write(path, "1.parquet", [_request(1, "A", 960, 0), _request(2, "B", 961, 0)], REQUEST_SCHEMA)
+    stream_jobs.streaming_hourly_requests(spark, str(tmp_path))
+    _write(path, "2.parquet", [_request(3, "A", 960, 0), _request(4, "A", 0, 961)], REQUEST_SCHEMA)
+    for _ in range(2):
+        _same(stream_jobs.streaming_hourly_requests(spark, str(tmp_path)), request_jobs.hourly_requests(spark, str(tmp_path)))
+    assert len(_offsets(spark, "streaming_hourly_requests", tmp_path)) == 2
+
+
 def _offsets(spark, job, data_dir):
     """Folders with the batches that each run of a stream over ``data_dir`` has begun."""
     folder = input_folder(spark, job, str(data_dir)).removeprefix("file:")
