@@ -14,7 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadow.llm import bpe, chat, exact_dedup, licenses, near_dedup, packing, pii, quality, token_counts, token_files
+from meadow.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    licenses,
+    near_dedup,
+    packing,
+    periodic_runs,
+    pii,
+    quality,
+    repeated_passages,
+    token_counts,
+    token_files,
+    whitening,
+)
 from meadow.llm.tokens import broadcast_vocabulary
 from meadow.session import job_folder
 from meadow.tables import read_table
@@ -142,3 +156,70 @@ def revision_token_counts(revised: DataFrame) -> DataFrame:
             F.col("new.encoded").alias("encoded_chars"),
         )
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the four main axes of all distinct ones, one row for each axis."""
+    grid = whitening.on_grid(read_table(spark, data_dir, "embeddings"))
+    path = job_folder(spark, "distinct-embeddings")
+    grid.select("x").distinct().write.parquet(path)
+    length = whitening.common_length(spark.read.parquet(path))
+    distinct = spark.read.parquet(path).where(F.size("x") == F.lit(length))
+    learned = whitening.learn_whitening(distinct)
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if learned is None:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*[F.lit(float(share)) for share in learned.explained]).cast("array<double>")
+    return (
+        grid.where(F.size("x") == length)
+        .select("vec_id", learned.transform(F.col("x")).alias("found"))
+        .select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("axis", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            F.lit(learned.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("axis")].alias("explained"),
+            F.lit(whitening.identity_error(distinct, learned)).alias("identity_error"),
+        )
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The run of each document that repeats most often, and digests of all its runs and of the text without them."""
+    longest = F.array_max(
+        F.transform(
+            "runs",
+            lambda r: F.struct(
+                (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")
+            ),
+        )
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (
+        periodic_runs.with_runs(docs)
+        .withColumn("top", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            (-F.col("top.start")).alias("start"),
+            F.col("top.length").alias("length"),
+            (-F.col("top.period")).alias("period"),
+            F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+            hex_digest(F.array_join(lines, "")).alias("runs_sha256"),
+            hex_digest(periodic_runs.said_once(F.col("text"), F.col("runs"))).alias("collapsed_sha256"),
+        )
+    )
+
+
+def passage_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that stand elsewhere too."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return repeated_passages.without_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        hex_digest(F.col("kept")).alias("kept_sha256"),
+    )

@@ -22,7 +22,18 @@ from tokenizers import Tokenizer
 SPACES = "\t\n\v\f\r \x85\xa0                　"
 CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 
-# Distinct chunks whose ids a worker remembers; about 200 bytes each.
+# Pieces that no token crosses the border of. The byte-level split pattern never looks back, so a
+# piece is safe where what follows can't belong to it: Latin letters before an ASCII character that is no
+# letter, plain punctuation before white space, a letter or a digit, and a line break before
+# other text. Whatever else a text holds goes on to the next white space.
+PIECE = re.compile(
+    " ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+(?![^\x00-@[-`{-\x7f])"
+    "| ?[.,;:!?]+(?![^ \nA-Za-z0-9])"
+    "|\n(?=\\S)"
+    f"|{CHUNK.pattern}"
+)
+
+# Distinct pieces whose ids a worker remembers; about 200 bytes each.
 REMEMBERED = 250_000
 
 
@@ -46,39 +57,40 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256)]
 
 
-class _Chunks(dict):
-    """Ids of chunks of text as little-endian unsigned 32-bit integers, worked out when first asked for."""
+class _Pieces(dict):
+    """Ids of pieces of text as little-endian unsigned 32-bit integers, worked out when first asked for.
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str):
+    When half of what may be remembered is new, the older half is forgotten, so pieces
+    that keep coming stay.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.model, self.prefix = tokenizer, tokenizer.model, prefix
-        self.characters = byte_characters()
-
-    def __missing__(self, chunk: str) -> bytes:
-        if self.prefix and (not chunk or chunk[-1] in SPACES):
-            raise _Irregular
-        text = self.prefix + chunk
-        if chunk.isalpha() and max(chunk) < "ɐ":
-            # Latin letters after a space are one word of the split pattern, so the model alone is enough.
-            ids = [t.id for t in self.model.tokenize("".join(map(self.characters.__getitem__, text.encode())))]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        if len(self) >= REMEMBERED:
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.characters = str.maketrans(dict(enumerate(byte_characters())))
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            if piece[-1].isalpha() and piece.lstrip(" ").isalpha() and piece[:2] != "  " and max(piece) < "ɐ":
+                # Latin letters are one word of the split pattern, so the model alone is enough.
+                ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))]
+            else:
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            found = array("I", ids).tobytes()
+        if len(self) >= REMEMBERED // 2:
+            self.older = self.copy()
             self.clear()
-        self[chunk] = found = array("I", ids).tobytes()
+        self[piece] = found
         return found
 
 
-class _Irregular(Exception):
-    """A run of white space crosses the border between two space-separated chunks."""
-
-
 class TextEncoder:
     """Encodes whole texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    Byte-level vocabularies never join characters across a border between a
-    non-space and a space. Texts are cut there, and each distinct chunk is encoded
-    once per worker. Other kinds of vocabulary encode each text in one call.
+    With a byte-level vocabulary, texts are cut into pieces and each distinct piece is
+    encoded once per worker. Other kinds of vocabulary encode each text in one call.
     """
 
     def __init__(self, vocabulary: str):
@@ -86,25 +98,18 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         split = self.tokenizer.pre_tokenizer
-        self.by_chunk = (
+        self.by_piece = (
             type(split).__name__ == "ByteLevel"
             and not split.add_prefix_space
             and self.tokenizer.normalizer is None
         )
-        self.after_space = _Chunks(self.tokenizer, " ")
-        self.alone = _Chunks(self.tokenizer, "")
+        self.pieces = _Pieces(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if not self.by_chunk:
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        first, *rest = text.split(" ")
-        try:
-            if rest and first and first[-1] in SPACES:
-                raise _Irregular
-            return (self.alone[first] if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
-        except _Irregular:
-            return b"".join(map(self.alone.__getitem__, CHUNK.findall(text)))
+        if self.by_piece:
+            return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
