@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meadow.operators import graph
+from meadow.operators import graph, item_sets, reachability
 from meadow.session import input_folder, input_version, job_folder
 from meadow.sources.links import parse_links, short_link_lines
 from meadow.tables import read_table, table_path
 
+# The portal's home page, where visitors start.
+HOME_PAGE = "https://portal.example.org/"
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_lines")
@@ -54,6 +57,24 @@ def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.graph_profile(lines.select("line_no"), parse_links(lines.select("line")))
 
 
+def page_click_depth(spark: SparkSession, data_dir: str, start: str = HOME_PAGE) -> DataFrame:
+    """Fewest links to follow from the home page to each page; null where no path leads."""
+    return reachability.click_depths(_edges(spark, data_dir), start, job_folder(spark, "page_click_depth"))
+
+
+def mutually_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of pages that each page can reach and be reached from, and the group's size."""
+    return reachability.mutual_groups(_edges(spark, data_dir), job_folder(spark, "mutually_linked_pages"))
+
+
+def pages_linked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of pages that at least 10 pages, and 0.5 % of all linking pages, link to together."""
+    found = item_sets.frequent_sets(
+        _edges(spark, data_dir), "src", "dst", least=10, share=0.005, folder=job_folder(spark, "pages_linked_together")
+    )
+    return found.withColumnsRenamed({"items": "pages", "owners": "linking_pages"})
+
+
 def distinct_page_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct pages."""
     return graph.distinct_page_estimate(_edges(spark, data_dir))

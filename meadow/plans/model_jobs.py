@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadow.operators import classification, clustering, features, persistence
+from meadow.operators import classification, clustering, estimates, features, persistence, tuning
 from meadow.session import input_folder, input_version, job_folder
 from meadow.tables import read_table, table_path
 
@@ -119,6 +119,31 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
+def species_tree_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of six tree settings; the best one is refitted, tested and saved.
+
+    Of equally accurate settings the shallower one is chosen, then ``gini``. Only the chosen
+    setting has a ``test_accuracy``.
+    """
+    train, test = split_usable(spark, data_dir)
+    settings = tuning.cross_validated_accuracy(
+        train, ["specimen_id"], MEASURES, "species", impurities=("gini", "entropy"), depths=(2, 5, 8), seed=SEED
+    )
+    impurity, depth, _ = min(settings, key=lambda s: (-s[2], s[1], s[0] != "gini"))
+    fitted = classification.fit_classifier(train, MEASURES, "species", seed=SEED, max_depth=depth, impurity=impurity)
+    persistence.save(fitted.scorer, f"{job_folder(spark, 'species_tree_tuning')}/model")
+    accuracy = classification.classification_metrics(fitted.score(fitted.index_labels(test))).first().accuracy
+    rows = [(i, d, a, (i, d) == (impurity, depth), accuracy if (i, d) == (impurity, depth) else None) for i, d, a in settings]
+    return spark.createDataFrame(
+        rows, "impurity string, max_depth int, cv_accuracy double, chosen boolean, test_accuracy double"
+    )
+
+
+def missing_measurement_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for every missing measurement, from what else is known of the specimen."""
+    return estimates.estimate_missing(_specimens(spark, data_dir), "specimen_id", MEASURES, "species", seed=SEED)
+
+
 def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the tree's impurity reduction owed to each measurement."""
     train, _ = split_usable(spark, data_dir)

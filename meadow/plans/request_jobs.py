@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meadow.operators.bursts import bursts
 from meadow.operators.lookup import lookup
 from meadow.session import job_folder
 from meadow.tables import read_table
@@ -81,6 +82,13 @@ def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's runs of requests with less than 30 minutes from one to the next."""
+    runs = bursts(_requests(spark, data_dir), "request_id", "site_name", "requested_at", gap_seconds=30 * 60)
+    return runs.withColumnRenamed("events", "requests")
+
+
 _UNIQUE = "(SELECT DISTINCT * FROM site_requests)"
 
 # DuckDB statements stating what the request jobs return.
@@ -104,6 +112,21 @@ SELECT CAST(count(*) AS BIGINT) AS requests, CAST(sum(bytes) AS BIGINT) AS total
 FROM (SELECT DISTINCT request_id, bytes FROM site_requests)
 """
 
+REQUEST_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, site_name, requested_at FROM site_requests),
+g AS (
+  SELECT site_name, requested_at,
+         coalesce(requested_at - lag(requested_at) OVER w >= INTERVAL 30 MINUTE, true) AS apart
+  FROM r WINDOW w AS (PARTITION BY site_name ORDER BY requested_at, request_id)
+), n AS (
+  SELECT site_name, requested_at,
+         sum(apart::INT) OVER (PARTITION BY site_name ORDER BY requested_at RANGE UNBOUNDED PRECEDING) AS run
+  FROM g
+)
+SELECT site_name, min(requested_at) AS started_at, max(requested_at) AS ended_at, CAST(count(*) AS BIGINT) AS requests
+FROM n GROUP BY site_name, run
+"""
+
 HOURLY_REQUESTS_SQL = """
 SELECT site_name, date_trunc('hour', requested_at) AS window_start, CAST(count(DISTINCT request_id) AS BIGINT) AS requests
 FROM site_requests GROUP BY 1, 2

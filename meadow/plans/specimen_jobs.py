@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadow.operators import profiling
+from meadow.operators import profiling, quantiles
+from meadow.session import job_folder
 from meadow.sources.rows import rebuild_from_rows
 from meadow.tables import SOURCE_TABLES, read_table
 
@@ -58,6 +59,13 @@ def measurement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlations(_specimens(spark, data_dir), MEASURES)
 
 
+def specimen_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements more than three quartile distances outside the middle half of their species."""
+    return quantiles.outliers(
+        _specimens(spark, data_dir), ["specimen_id"], "species", MEASURES, job_folder(spark, "specimen_outliers")
+    )
+
+
 def species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specimens per species label, most frequent first, ties by label, null last."""
     return profiling.value_counts(_specimens(spark, data_dir), "species")
@@ -162,6 +170,20 @@ SELECT CAST(count(sepal_width) AS BIGINT) AS count, avg(sepal_width) AS mean,
 FROM specimens
 """
 
+SPECIMEN_OUTLIERS_SQL = f"""
+WITH v AS (
+  SELECT specimen_id, species, measure, value
+  FROM (UNPIVOT (SELECT specimen_id, species, {", ".join(MEASURES)} FROM specimens)
+        ON {", ".join(MEASURES)} INTO NAME measure VALUE value)
+  WHERE isfinite(value)
+), q AS (
+  SELECT species, measure, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.75) AS q75 FROM v GROUP BY ALL
+)
+SELECT v.specimen_id, v.species, v.measure, v.value, q.q25, q.q75
+FROM v JOIN q ON v.species IS NOT DISTINCT FROM q.species AND v.measure = q.measure
+WHERE value < q25 - 3 * (q75 - q25) - 1e-6 OR value > q75 + 3 * (q75 - q25) + 1e-6
+"""
+
 SPECIES_COUNTS_SQL = """
 SELECT species, CAST(count(*) AS BIGINT) AS count FROM specimens
 GROUP BY species ORDER BY count DESC, species ASC NULLS LAST

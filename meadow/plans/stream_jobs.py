@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meadow.operators import classification, persistence
-from meadow.plans import model_jobs, request_jobs, specimen_jobs, text_jobs
+from meadow.plans import intake_jobs, model_jobs, request_jobs, specimen_jobs, text_jobs
 from meadow.session import input_folder
 from meadow.streaming import jobs
 from meadow.streaming.runner import LateRowsError, latest_per_key, read_replaced, state_folder, table_stream
@@ -46,6 +47,22 @@ def streaming_word_length_average(spark: SparkSession, data_dir: str) -> DataFra
     return read_replaced(spark, f"{folder}/totals")
 
 
+def streaming_specimen_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV intake lines loaded as they arrive, each once, with the columns that each line lacks.
+
+    Complete lines go to a typed specimen table and faulty ones, with their raw text, to
+    quarantine; the result holds both.
+    """
+    folder = _folder(spark, "streaming_specimen_intake", data_dir, "specimen_csv")
+    stream = table_stream(spark, data_dir, "specimen_csv").select("file_name", "line_no", "line")
+    jobs.intake(stream, intake_jobs.SPECIMEN_COLUMNS, f"{folder}/tables", f"{folder}/checkpoint")
+    accepted = jobs.read_intake(spark, f"{folder}/tables", "accepted")
+    nothing = F.array().cast("array<string>")
+    return accepted.withColumn("missing", nothing).unionByName(
+        jobs.read_intake(spark, f"{folder}/tables", "quarantine").drop("line")
+    )
+
+
 def streaming_site_url_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed requests enriched with site URLs, appended to an output table."""
     folder = _folder(spark, "streaming_site_url_lookup", data_dir, "site_requests")

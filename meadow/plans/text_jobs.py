@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadow.functions.words import DUCKDB_SPLIT_WORDS
-from meadow.operators import text_stats
+from meadow.operators import search_index, text_stats
+from meadow.session import job_folder
 from meadow.tables import read_table
 
 
@@ -37,6 +38,13 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold a word, how often, and its TF-IDF weight in each."""
+    return search_index.search_index(
+        _lines(spark, data_dir), "doc_name", "line", job_folder(spark, "document_search_index")
+    )
+
+
 def word_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and characters contributed by each distinct token."""
     return text_stats.word_totals(_lines(spark, data_dir).select("line"))
@@ -82,6 +90,16 @@ SELECT CAST(count(word) AS BIGINT) AS words,
 FROM ({_TOKENS})
 """
 
+DOCUMENT_SEARCH_INDEX_SQL = f"""
+WITH w AS (
+  SELECT doc_name, word, CAST(count(*) AS BIGINT) AS occurrences
+  FROM (SELECT doc_name, unnest({DUCKDB_SPLIT_WORDS}) AS word FROM doc_lines) WHERE word <> '' GROUP BY ALL
+), d AS (SELECT word, count(*) AS documents FROM w GROUP BY word)
+SELECT doc_name, w.word, occurrences,
+       occurrences * ln(((SELECT count(DISTINCT doc_name) FROM doc_lines) + 1.0::DOUBLE) / (documents + 1)) AS weight
+FROM w JOIN d ON w.word = d.word
+"""
+
 WORD_TOKENS_SQL = f"""
 SELECT doc_name, line_no, CAST(position - 1 AS INTEGER) AS position, word
 FROM (SELECT doc_name, line_no, unnest(words) AS word, generate_subscripts(words, 1) AS position

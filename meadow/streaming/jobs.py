@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadow.functions.words import split_words
 from meadow.operators.lookup import lookup
 from meadow.operators.text_stats import line_totals
+from meadow.sources import csv_lines
 from meadow.streaming.runner import keyed_updates, replace_table, run_until_caught_up
 
 
@@ -48,6 +49,41 @@ def word_length_totals(lines: DataFrame, out: str, checkpoint: str, line_col: st
     run_until_caught_up(writer.option("checkpointLocation", checkpoint))
 
 
+def intake(lines: DataFrame, columns: Sequence[tuple[str, str]], out: str, checkpoint: str) -> None:
+    """Load arriving CSV lines: complete ones into ``out/accepted``, faulty ones into ``out/quarantine``.
+
+    Both tables keep ``file_name`` and ``line_no``. The typed table has the ``columns``; quarantine
+    has them too, with the raw ``line`` and ``missing``, the names of those that are null.
+
+    Each batch has a folder of its own in both tables and is listed in ``out/batches`` once both are
+    written. A batch that is tried again after a stop replaces its folders, so no line is
+    lost or loaded twice. Read the tables with :func:`read_intake`.
+    """
+    names = [name for name, _ in columns]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        typed = csv_lines.read_typed_lines(batch, columns, keep=("file_name", "line_no", "line"))
+        absent = F.filter(F.array(*[F.when(F.col(n).isNull(), n) for n in names]), lambda name: name.isNotNull())
+        typed = typed.withColumn("missing", absent).persist()
+        try:
+            accepted = typed.where(F.size("missing") == 0).drop("line", "missing")
+            accepted.write.mode("overwrite").parquet(f"{out}/accepted/batch={batch_id}")
+            typed.where(F.size("missing") > 0).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        finally:
+            typed.unpersist()
+        batches = batch.sparkSession.range(batch_id, batch_id + 1, 1, 1).toDF("batch")
+        batches.write.mode("overwrite").parquet(f"{out}/batches/{batch_id}")
+
+    run_until_caught_up(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def read_intake(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Table ``accepted`` or ``quarantine`` of :func:`intake`, without batches that were cut short."""
+    batches = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/batches")
+    rows = spark.read.parquet(f"{out}/{table}")
+    return rows.join(F.broadcast(batches.select(F.col("batch").cast("int"))), "batch", "left_semi").drop("batch")
+
+
 def enrich(
     stream: DataFrame, dim: DataFrame, key: str, values: Sequence[str], keep: Sequence[str], out: str, checkpoint: str
 ) -> None:
