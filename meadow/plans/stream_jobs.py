@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from meadow.operators import classification, persistence
 from meadow.plans import intake_jobs, model_jobs, request_jobs, specimen_jobs, text_jobs
-from meadow.session import input_folder
+from meadow.session import input_folder, input_version
 from meadow.streaming import jobs
 from meadow.streaming.runner import LateRowsError, latest_per_key, read_replaced, state_folder, table_stream
-from meadow.tables import read_table
+from meadow.tables import read_table, table_path
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str, table: str, start_over: bool = False) -> str:
@@ -96,6 +96,16 @@ def streaming_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(spark, f"{folder}/updates", ["site_name", "window_start"], ["requests"])
 
 
+def _scoring_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The state folder of a job that scores specimens with the saved tree.
+
+    The tree belongs to the specimen files that it was learned from. When these change, the
+    next tree is another one, and the stream starts over, so that one tree scores all rows.
+    """
+    version = input_version(spark, table_path(data_dir, "specimens"))
+    return input_folder(spark, job, data_dir, version)
+
+
 def saved_tree(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Load the tree scorer saved for the specimens in ``data_dir``, fitting and saving it first if none is."""
     path = model_jobs.tree_model_path(spark, data_dir)
@@ -109,7 +119,7 @@ def streaming_specimen_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     When no tree has been saved for this input yet, one is fitted and saved first.
     """
-    folder = _folder(spark, "streaming_specimen_scoring", data_dir, "specimens")
+    folder = _scoring_folder(spark, "streaming_specimen_scoring", data_dir)
     stream = table_stream(spark, data_dir, "specimens")
     jobs.score(
         stream,
@@ -130,7 +140,7 @@ def tree_model_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, and the metrics are read from that table, so they are current
     after every batch. A species the tree never saw counts as misclassified.
     """
-    folder = _folder(spark, "tree_model_stream_metrics", data_dir, "specimens")
+    folder = _scoring_folder(spark, "tree_model_stream_metrics", data_dir)
     stream = table_stream(spark, data_dir, "specimens")
     return stream_metrics(spark, saved_tree(spark, data_dir), stream, folder)
 

@@ -35,6 +35,14 @@ def _norm(value):
     return value
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
@@ -46,10 +54,10 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False):
         assert [tuple(_norm(v) for v in r) for r in ours] == [tuple(_norm(v) for v in r) for r in theirs]
     else:
         a, b = normalized(ours), normalized(theirs)
-        if a != b:
-            extra = list((a - b).items())[:5]
-            missing = list((b - a).items())[:5]
-            raise AssertionError(f"only in Spark: {extra}; only in DuckDB: {missing}")
+        extra, missing = (sorted(d.elements(), key=repr) for d in (a - b, b - a))
+        # Equal floats may lie on either side of a rounding border.
+        if len(extra) != len(missing) or not all(map(_close, extra, missing)):
+            raise AssertionError(f"only in Spark: {extra[:5]}; only in DuckDB: {missing[:5]}")
 
 
 def physical_plan(df, mode: str = "formatted") -> str:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from meadow.plans import request_jobs, specimen_jobs, stream_jobs, text_jobs
+from meadow.plans import intake_jobs, model_jobs, request_jobs, specimen_jobs, stream_jobs, text_jobs
 from meadow.session import input_folder
 from meadow.streaming import jobs
 from meadow.streaming.runner import latest_per_key, read_replaced, replace_table, table_stream
@@ -40,8 +40,6 @@ def test_rerun_reads_no_row_twice(spark, odd_dir):
 
 
 def test_scoring_matches_batch(spark, small_dir):
-    from meadow.plans import model_jobs
-
     streamed = {r.specimen_id: r.predicted_species for r in stream_jobs.streaming_specimen_scoring(spark, small_dir).collect()}
     batch = {r.specimen_id: r.predicted_species for r in model_jobs.tree_model_batch_scoring(spark, small_dir).collect()}
     assert streamed == batch
@@ -236,3 +234,45 @@ def _offsets(spark, job, data_dir):
     """Folders with the batches that each run of a stream over ``data_dir`` has begun."""
     folder = input_folder(spark, job, str(data_dir)).removeprefix("file:")
     return sorted(Path(folder).glob("*/checkpoint/offsets"))
+
+
+def _add_file(rows, folder: Path, name: str) -> None:
+    folder.mkdir(exist_ok=True)
+    pq.write_table(rows, folder / f"{name}.parquet")
+
+
+def test_intake_loads_each_line_once(spark, odd_dir, tmp_path):
+    """Also after a stop in the middle of a batch, and when further files arrive."""
+    lines = pq.read_table(f"{odd_dir}/specimen_csv.parquet")
+    half = lines.num_rows // 2
+    _add_file(lines.slice(0, half), tmp_path / "specimen_csv.parquet", "first")
+    assert stream_jobs.streaming_specimen_intake(spark, str(tmp_path)).count() == sum(
+        n > 1 for n in lines["line_no"].to_pylist()[:half]
+    )
+    (commit,) = Path(input_folder(spark, "streaming_specimen_intake", str(tmp_path))).glob("*/checkpoint/commits/0")
+    # As if the job had been stopped before the batch was done: it is tried again.
+    commit.unlink()
+    (commit.parent / f".{commit.name}.crc").unlink()
+    tables = f"{commit.parents[2]}/tables"
+    spark.read.parquet(f"{tables}/accepted/batch=0").limit(3).write.parquet(f"{tables}/accepted/batch=7")
+    _add_file(lines.slice(half), tmp_path / "specimen_csv.parquet", "second")
+    found = stream_jobs.streaming_specimen_intake(spark, str(tmp_path))
+    typed = intake_jobs.specimen_csv_load_typed(spark, odd_dir)
+    _same(found.drop("missing"), typed)
+    names = [name for name, _ in intake_jobs.SPECIMEN_COLUMNS]
+    rows = found.collect()
+    assert all(r.missing == [n for n in names if r[n] is None] for r in rows) and any(r.missing for r in rows)
+    quarantine = jobs.read_intake(spark, tables, "quarantine").collect()
+    text = {(r["file_name"], r["line_no"]): r["line"] for r in lines.to_pylist()}
+    assert {(r.file_name, r.line_no): r.line for r in quarantine} == {
+        (r.file_name, r.line_no): text[r.file_name, r.line_no] for r in rows if r.missing
+    }
+
+
+def test_one_tree_scores_a_stream_to_which_files_are_added(spark, small_dir, tmp_path):
+    specimens = pq.read_table(f"{small_dir}/specimens.parquet")
+    _add_file(specimens.slice(0, 1500), tmp_path / "specimens.parquet", "first")
+    stream_jobs.streaming_specimen_scoring(spark, str(tmp_path)).count()
+    _add_file(specimens.slice(1500), tmp_path / "specimens.parquet", "second")
+    streamed = stream_jobs.streaming_specimen_scoring(spark, str(tmp_path))
+    _same(streamed, model_jobs.tree_model_batch_scoring(spark, str(tmp_path)))
