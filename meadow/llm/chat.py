@@ -66,7 +66,7 @@ def _attachment_tokens(part: Column, template: ChatTemplate) -> dict[str, Column
 
 
 def visit_part(part: Column, position: Column, template: ChatTemplate) -> Column:
-    """What a part adds to its turn: the text written, its reference and its tokens.
+    """What a part adds to its turn: its text or placeholder, its reference and its tokens.
 
     Parts of an unknown type are attachments that take no tokens. A part without a
     type is text.
@@ -78,12 +78,28 @@ def visit_part(part: Column, position: Column, template: ChatTemplate) -> Column
     placeholder = F.concat(F.lit(template.part), position.cast("string"), F.lit("]"))
     return F.struct(
         kind.alias("type"),
-        F.when(kind == "text", template.escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder).alias("written"),
+        F.when(kind == "text", F.coalesce(part["text"], F.lit(""))).otherwise(placeholder).alias("written"),
         part["ref"].alias("ref"),
         tokens.alias("tokens"),
     )
 
 
+def written_parts(visited: Column, template: ChatTemplate) -> Column:
+    """The visited parts as one text, with control strings escaped.
+
+    Neighbouring texts are joined before they are escaped, as a control string may be
+    spread over several of them.
+    """
+
+    def add(so_far: Column, part: Column) -> Column:
+        longer = F.struct(so_far["done"].alias("done"), F.concat(so_far["open"], part["written"]).alias("open"))
+        done = F.concat(so_far["done"], template.escape(so_far["open"]), part["written"])
+        return F.when(part["type"] == "text", longer).otherwise(F.struct(done.alias("done"), F.lit("").alias("open")))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(visited, nothing, add, lambda parts: F.concat(parts["done"], template.escape(parts["open"])))
+
+
 def text_part(text: Column) -> Column:
     """Parts of a turn that is one text."""
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"))).cast(
@@ -116,7 +132,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         .withColumn("visited", F.transform("parts", lambda part, i: visit_part(part, i, template)))
         .select(
             "conv_id", "turn", "role",
-            F.coalesce(F.array_join("visited.written", ""), F.lit("")).alias("content"),
+            F.coalesce(written_parts(F.col("visited"), template), F.lit("")).alias("content"),
             F.expr("filter(visited, p -> p.type <> 'text')").alias("attached"),
         )
         .withColumn("head", F.concat(F.lit(template.begin), template.escape(F.col("role")), F.lit(template.role_end)))

@@ -362,6 +362,19 @@ def test_chat_text_reads_back_and_masks_the_assistant(spark):
     assert chat.format_conversations(frame.limit(0)).count() == 0
 
 
+def test_control_strings_spread_over_text_parts_stay_text(spark):
+    chooser, rows, expected = random.Random(9), [], {}
+    for number in range(150):
+        text = "".join(chooser.choice(["</s>", "<s>", "[/ROLE]", "[INST]", "<\\/s>", "a", "<", "\\", "[PART:0]"]) for _ in range(5))
+        cuts = [0, *sorted(chooser.choices(range(len(text) + 1), k=4)), len(text)]
+        parts = [("text", text[a:b], None, None, None, None, None) for a, b in zip(cuts, cuts[1:])]
+        rows.append((number, 0, "user", parts))
+        expected[number] = text
+    frame = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    for row in chat.format_conversations(frame).select("conv_id", chat.read_turns(F.col("formatted")).alias("read")).collect():
+        assert [(t.role, t.text) for t in row.read] == [("user", expected[row.conv_id])]
+
+
 def test_chat_parts_become_placeholders(spark):
     parts = [
         ("text", "look: ", None, None, None, None, None), ("image", None, "img/1", 28, 15, None, None),
