@@ -104,9 +104,13 @@ def every_salt(salts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
 
 
-def first_round_contributions(edges: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Each distinct edge with its source's out-degree and share ``1.0 / out_degree``."""
-    unique = distinct_edges(edges)
+def first_round_contributions(edges: DataFrame, folder: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Each distinct edge with its source's out-degree and share ``1.0 / out_degree``.
+
+    The distinct edges are needed several times, so they are written to ``folder`` once.
+    """
+    distinct_edges(edges).write.parquet(folder)
+    unique = edges.sparkSession.read.parquet(folder)
     sources = salted_sources(unique, chunk)
     degrees = sources.select("src", every_salt("salts").alias("salt"), F.col("out_degree").cast("int").alias("out_degree"))
     return salted_edges(unique, sources).join(degrees, ["src", "salt"]).select(

@@ -43,7 +43,7 @@ def link_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first PageRank round's contribution along every distinct edge."""
-    return graph.first_round_contributions(_edges(spark, data_dir))
+    return graph.first_round_contributions(_edges(spark, data_dir), job_folder(spark, "rank_contributions"))
 
 
 def page_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadow.operators import classification, clustering, estimates, features, persistence, tuning
+from meadow.operators import classification, clustering, estimates, features, label_checks, persistence, tuning
 from meadow.session import input_folder, input_version, job_folder
 from meadow.tables import read_table, table_path
 
@@ -144,6 +144,11 @@ def missing_measurement_estimates(spark: SparkSession, data_dir: str) -> DataFra
     return estimates.estimate_missing(_specimens(spark, data_dir), "specimen_id", MEASURES, "species", seed=SEED)
 
 
+def suspect_species_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specimens whose measurements speak for another species than their label."""
+    return label_checks.doubtful_labels(_specimens(spark, data_dir), "specimen_id", MEASURES, "species", seed=SEED)
+
+
 def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the tree's impurity reduction owed to each measurement."""
     train, _ = split_usable(spark, data_dir)

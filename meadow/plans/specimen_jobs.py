@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadow.operators import profiling, quantiles
+from meadow.operators import drift, profiling, quantiles, repair
 from meadow.session import job_folder
 from meadow.sources.rows import rebuild_from_rows
 from meadow.tables import SOURCE_TABLES, read_table
@@ -66,6 +66,19 @@ def specimen_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def specimen_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specimens with millimetres turned into centimetres and one spelling of each species, written as a table."""
+    folder = job_folder(spark, "specimen_table_repair")
+    repaired = repair.repair_units(_specimens(spark, data_dir), MEASURES, "species", f"{folder}/dealt")
+    repaired.write.parquet(f"{folder}/specimens")
+    return spark.read.parquet(f"{folder}/specimens")
+
+
+def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's measurements have moved from all earlier ones, from 0 to 1."""
+    return drift.weekly_drift(_specimens(spark, data_dir), "measured_at", MEASURES, job_folder(spark, "measurement_drift"))
+
+
 def species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specimens per species label, most frequent first, ties by label, null last."""
     return profiling.value_counts(_specimens(spark, data_dir), "species")
@@ -184,6 +197,54 @@ FROM v JOIN q ON v.species IS NOT DISTINCT FROM q.species AND v.measure = q.meas
 WHERE value < q25 - 3 * (q75 - q25) - 1e-6 OR value > q75 + 3 * (q75 - q25) + 1e-6
 """
 
+_USABLE = ", ".join(f"CASE WHEN isfinite({m}) AND {m} > 0 THEN {m} END AS {m}" for m in MEASURES)
+_EXCESS = ", ".join(f"ln(t.{m} / typical.{m})" for m in MEASURES)
+SPECIMEN_TABLE_REPAIR_SQL = f"""
+WITH t AS (
+  SELECT specimen_id, {_USABLE}, bloom_count, measured_at,
+         nullif(regexp_replace(lower(species), '^\\s+|\\s+$', '', 'g'), '') AS species
+  FROM specimens
+), typical AS (
+  SELECT species, {", ".join(f"median({m}) AS {m}" for m in MEASURES)} FROM t GROUP BY species
+), judged AS (
+  SELECT t.*, coalesce(list_avg([{_EXCESS}]) > ln(10) / 2, false) AS in_mm
+  FROM t JOIN typical ON t.species IS NOT DISTINCT FROM typical.species
+)
+SELECT specimen_id, {", ".join(f"CASE WHEN in_mm THEN {m} / 10 ELSE {m} END AS {m}" for m in MEASURES)},
+       bloom_count, species, measured_at, in_mm
+FROM judged
+"""
+
+MEASUREMENT_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT date_trunc('week', measured_at)::DATE AS week_start, measure, CASE WHEN isfinite(value) THEN value END AS value
+  FROM (UNPIVOT (SELECT measured_at, {", ".join(MEASURES)} FROM specimens)
+        ON {", ".join(MEASURES)} INTO NAME measure VALUE value)
+), weeks AS (
+  SELECT w.week_start, m.measure, count(v.value) AS measured
+  FROM (SELECT DISTINCT date_trunc('week', measured_at)::DATE AS week_start FROM specimens WHERE measured_at IS NOT NULL) w
+  CROSS JOIN (SELECT unnest({list(MEASURES)}) AS measure) m
+  LEFT JOIN v ON v.week_start = w.week_start AND v.measure = m.measure
+  GROUP BY ALL
+), counts AS (
+  SELECT week_start, measure, value, count(*) AS times FROM v WHERE value IS NOT NULL GROUP BY ALL
+), own AS (
+  SELECT w.week_start, w.measure, w.measured, x.value,
+         sum(coalesce(times, 0)) OVER (PARTITION BY w.week_start, w.measure ORDER BY x.value) AS up_to
+  FROM weeks w JOIN (SELECT DISTINCT measure, value FROM counts) x ON w.measure = x.measure
+  LEFT JOIN counts c ON c.week_start = w.week_start AND c.measure = w.measure AND c.value = x.value
+), both_sides AS (
+  SELECT week_start, measure, measured, up_to,
+         sum(up_to) OVER earlier AS earlier_up_to, sum(measured) OVER earlier AS earlier_measured
+  FROM own
+  WINDOW earlier AS (PARTITION BY measure, value ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), gaps AS (
+  SELECT week_start, measure, max(abs(up_to / measured - earlier_up_to / earlier_measured)) AS drift
+  FROM both_sides WHERE measured > 0 AND earlier_measured > 0 GROUP BY ALL
+)
+SELECT week_start, measure, measured, drift FROM weeks LEFT JOIN gaps USING (week_start, measure)
+"""
+
 SPECIES_COUNTS_SQL = """
 SELECT species, CAST(count(*) AS BIGINT) AS count FROM specimens
 GROUP BY species ORDER BY count DESC, species ASC NULLS LAST

@@ -108,10 +108,10 @@ def test_salting_does_not_change_ranks(spark, scratch_dir, tmp_path):
         assert salted[t] == pytest.approx(plain[t])
 
 
-def test_contributions_of_a_hub_meet_by_source_and_salt(spark):
+def test_contributions_of_a_hub_meet_by_source_and_salt(spark, scratch_dir):
     # made-up graph with one hub
     pairs = [("hub", f"p{i}") for i in range(50)] + [("p1", "hub"), ("p1", "p2"), ("hub", "p0")]
-    found = graph.first_round_contributions(_edges(spark, pairs), chunk=7)
+    found = graph.first_round_contributions(_edges(spark, pairs), f"{scratch_dir}/edges", chunk=7)
     degrees = {"hub": 50, "p1": 2}
     expected = sorted((src, dst, degrees[src], 1 / degrees[src]) for src, dst in set(pairs))
     assert sorted(map(tuple, found.collect())) == expected

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import date
 from statistics import median
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meadow.operators.bursts import bursts
+from meadow.operators.drift import weekly_drift
 from meadow.operators.estimates import estimate_missing
+from meadow.operators.label_checks import doubtful_labels
 from meadow.operators.quantiles import exact_quantiles
+from meadow.operators.repair import repair_units
 from meadow.operators.search_index import search_index
 from meadow.plans import model_jobs, request_jobs, specimen_jobs, text_jobs
 from meadow.tables import read_table
@@ -21,6 +26,8 @@ from tests.oracle import assert_same_rows, duckdb_rows, normalized
 def test_jobs_equal_their_sql(spark, small_dir, odd_dir):
     for data_dir in (small_dir, odd_dir):
         assert_same_rows(specimen_jobs.specimen_outliers(spark, data_dir), specimen_jobs.SPECIMEN_OUTLIERS_SQL, data_dir)
+        assert_same_rows(specimen_jobs.specimen_table_repair(spark, data_dir), specimen_jobs.SPECIMEN_TABLE_REPAIR_SQL, data_dir)
+        assert_same_rows(specimen_jobs.measurement_drift(spark, data_dir), specimen_jobs.MEASUREMENT_DRIFT_SQL, data_dir)
         assert_same_rows(request_jobs.request_bursts(spark, data_dir), request_jobs.REQUEST_BURSTS_SQL, data_dir)
         assert_same_rows(text_jobs.document_search_index(spark, data_dir), text_jobs.DOCUMENT_SEARCH_INDEX_SQL, data_dir)
 
@@ -100,3 +107,61 @@ def test_tuning_chooses_the_most_accurate_setting(spark, small_dir):
     assert chosen == min(rows, key=lambda r: (-r.cv_accuracy, r.max_depth, r.impurity != "gini"))
     assert [r.test_accuracy is not None for r in rows] == [r.chosen for r in rows]
     assert chosen.test_accuracy >= model_jobs.tree_classifier_metrics(spark, small_dir).first().accuracy - 0.02
+
+
+def test_drift_over_many_weeks_equals_comparing_all_values(spark, scratch_dir):
+    chooser = random.Random(8)
+    monday = 1_767_571_200  # 2026-01-05
+    rows = [(monday + 7 * 86400 * w + chooser.randrange(7 * 86400), round(chooser.gauss(w / 9, 2), 1)) for w in (0, 1, 2, 5, 6, 11, 40) for _ in range(60)]
+    rows += [(monday - 1, None), (monday - 1, math.nan), (monday + 7 * 86400 * 41, 1000.0), (None, 5.0), (monday + 7 * 86400 * 50, math.inf)]
+    df = spark.createDataFrame(rows, "at long, x double").withColumn("at", F.timestamp_seconds("at"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.week_start.toordinal(): (r.measured, r.drift) for r in weekly_drift(df, "at", ["x"], f"{scratch_dir}/drift").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    start = date(2026, 1, 5).toordinal()
+    weeks = {}
+    for at, x in rows:
+        if at is not None:
+            weeks.setdefault(start + (at - monday) // (7 * 86400) * 7, []).extend([x] if x is not None and math.isfinite(x) else [])
+    earlier = []
+    assert set(found) == set(weeks)
+    for week, values in sorted(weeks.items()):
+        gaps = [abs(np.mean(np.array(values) <= x) - np.mean(np.array(earlier) <= x)) for x in values + earlier if values and earlier]
+        assert found[week] == (len(values), pytest.approx(max(gaps)) if gaps else None)
+        earlier += values
+    assert spark.read.parquet(f"{scratch_dir}/drift").select("part").distinct().count() > 2
+
+
+def test_repair_finds_rows_in_millimetres(spark, scratch_dir):
+    rows = [(i, 5.0 + i % 3 / 10, 2.0, "Rosa ") for i in range(9)]
+    rows += [(20, 52.0, None, " rosa"), (21, None, 21.0, "ROSA"), (22, 9.0, 9.0, "rosa"), (23, None, -1.0, "\t"), (24, math.inf, math.nan, None), (22, 9.0, 9.0, "rosa")]
+    df = spark.createDataFrame(rows, "id long, x double, y double, kind string")
+    repaired = repair_units(df, ["x", "y"], "kind", f"{scratch_dir}/repair").where("id >= 20")
+    assert sorted(map(tuple, repaired.collect())) == [
+        (20, 5.2, None, "rosa", True), (21, None, 2.1, "rosa", True), (22, 9.0, 9.0, "rosa", False), (22, 9.0, 9.0, "rosa", False),
+        (23, None, None, None, False), (24, None, None, None, False),
+    ]
+
+
+def test_swapped_labels_are_found(spark, small_dir):
+    specimens = read_table(spark, small_dir, "specimens").where("species is not null")
+    names = [r.species for r in specimens.select("species").distinct().orderBy("species").collect()]
+    swapped = F.pmod(F.xxhash64(F.lit(3), "specimen_id"), F.lit(20)) == 0
+    labels = F.array(*map(F.lit, names))
+    others = F.array_except(labels, F.array("species"))
+    other = F.get(others, F.pmod(F.xxhash64(F.lit(4), "specimen_id"), F.lit(len(names) - 1)).cast("int"))
+    changed = specimens.withColumn("species", F.when(swapped, other).otherwise(F.col("species"))).withColumn("swapped", swapped)
+    found = doubtful_labels(changed, "specimen_id", model_jobs.MEASURES, "species").collect()
+    assert all(r.likely_species in names and r.likely_species != r.species for r in found)
+    judged = {r.specimen_id: r.swapped for r in changed.dropna(subset=model_jobs.MEASURES).select("specimen_id", "swapped").collect()}
+    right = sum(judged[r.specimen_id] for r in found)
+    total = sum(judged.values())
+    assert len({r.specimen_id for r in found}) == len(found)
+    assert right >= 0.9 * total and len(found) - right <= 0.06 * (len(judged) - total)
+
+
+def test_labels_without_others_to_learn_from_are_not_doubted(spark):
+    df = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, None), (3, math.nan, "b")], "id long, x double, kind string")
+    assert doubtful_labels(df, "id", ["x"], "kind").count() == doubtful_labels(df.limit(0), "id", ["x"], "kind").count() == 0
