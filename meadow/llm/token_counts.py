@@ -5,7 +5,8 @@ of text, every node above has the sum of its two children, and the root has the
 total. Leaves end between a word and the white space after it, where byte-level
 vocabularies never join characters, so each leaf can be counted by itself. An edit
 encodes the leaves that it touches, and a neighbour where it may move such a
-border, and then mends the sums above them.
+border, and then mends the sums above them. Where new text would make leaves too
+long, there are more of them, and more levels if need be.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from meadow.llm.tokens import SPACES, TextEncoder, encoder
 
 # Least characters in a leaf, the last one aside.
 LEAF = 256
+# Leaves that an edit leaves longer than this are cut up.
+LONGEST = 4 * LEAF
 BORDER = re.compile(f"(?<=[^{SPACES}])[{SPACES}]")
 
 TREE = "struct<chars:array<int>,tokens:array<int>>"
@@ -36,6 +39,11 @@ def stretches(text: str, least: int) -> list[str]:
     return [*found, text[start:]]
 
 
+def _counts(text: str, encode: TextEncoder) -> tuple[int, int]:
+    """Characters and tokens of a stretch."""
+    return len(text), len(encode.encode(text)) // 4
+
+
 class CountTree:
     """Characters and tokens of a text; node ``i`` has the children ``2 i`` and ``2 i + 1``."""
 
@@ -44,15 +52,19 @@ class CountTree:
 
     @classmethod
     def of(cls, text: str, encode: TextEncoder) -> CountTree:
-        parts = stretches(text, LEAF)
-        size = 1 << (len(parts) - 1).bit_length()
-        tree = cls([0] * (2 * size), [0] * (2 * size))
-        for i, part in enumerate(parts):
-            tree.chars[size + i], tree.tokens[size + i] = len(part), len(encode.encode(part)) // 4
-        for node in range(size - 1, 0, -1):
-            tree._add_up(node)
+        tree = cls([0, 0], [0, 0])
+        tree._lay_out([_counts(part, encode) for part in stretches(text, LEAF)])
         return tree
 
+    def _lay_out(self, leaves: list[tuple[int, int]]) -> None:
+        """Build the tree anew over leaves with these characters and tokens; nothing is encoded."""
+        self.leaves = 1 << (len(leaves) - 1).bit_length()
+        empty = [0] * (self.leaves - len(leaves))
+        for i, sums in enumerate((self.chars, self.tokens)):
+            sums[:] = [0] * self.leaves + [leaf[i] for leaf in leaves] + empty
+        for node in range(self.leaves - 1, 0, -1):
+            self._add_up(node)
+
     def _add_up(self, node: int) -> None:
         for sums in (self.chars, self.tokens):
             sums[node] = sums[2 * node] + sums[2 * node + 1]
@@ -81,13 +93,22 @@ class CountTree:
         return first, last, begin, stop
 
     def replace(self, first: int, last: int, text: str, encode: TextEncoder) -> None:
-        """Spread new text over the leaves from ``first`` to ``last`` and mend the sums above."""
+        """Put new text in place of the leaves from ``first`` to ``last`` and mend the sums above.
+
+        The leaves before ``first`` keep their numbers. Those after ``last`` move if the text
+        needs more leaves than there were.
+        """
         room = last - first + 1
-        parts = stretches(text, max(LEAF, -(-len(text) // room)))
+        least = max(LEAF, -(-len(text) // room))
+        if least > LONGEST:
+            leaves = list(zip(self.chars[self.leaves :], self.tokens[self.leaves :]))
+            new = [_counts(part, encode) for part in stretches(text, LEAF)]
+            self._lay_out(leaves[:first] + new + [leaf for leaf in leaves[last + 1 :] if leaf[0]])
+            return
+        parts = stretches(text, least)
         for i in range(room):
-            part = parts[i] if i < len(parts) else ""
             node = self.leaves + first + i
-            self.chars[node], self.tokens[node] = len(part), len(encode.encode(part)) // 4
+            self.chars[node], self.tokens[node] = _counts(parts[i] if i < len(parts) else "", encode)
         low, high = self.leaves + first, self.leaves + last
         while low > 1:
             low, high = low // 2, high // 2
@@ -113,18 +134,20 @@ def edit_text(text: str, tree: CountTree, edits: list[tuple[int, int, str]], enc
             region[4].append((start, end, new))
         else:
             regions.append([first, last, begin, stop, [(start, end, new)]])
-    whole, encoded, place = [], 0, 0
+    whole, changed, place = [], [], 0
     for first, last, begin, stop, changes in regions:
         parts, at = [], begin
         for start, end, new in changes:
             parts += [text[at:start], new]
             at = end
         region = "".join([*parts, text[at:stop]])
-        tree.replace(first, last, region, encode)
-        encoded += len(region)
+        changed.append((first, last, region))
         whole += [text[place:begin], region]
         place = stop
-    return "".join([*whole, text[place:]]), encoded
+    # From the last one on, as leaves after a changed region may move.
+    for first, last, region in reversed(changed):
+        tree.replace(first, last, region, encode)
+    return "".join([*whole, text[place:]]), sum(len(region) for _, _, region in changed)
 
 
 def count_tokens(text: Column, vocabulary: Broadcast[str]) -> Column:

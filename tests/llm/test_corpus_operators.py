@@ -155,6 +155,19 @@ def test_recount_equals_counting_anew(vocabulary, tokenizer):
         assert encoded <= sum(len(new) + 1400 + end - start for start, end, new in edits)
 
 
+def test_trees_grow_with_their_text(vocabulary, tokenizer):
+    encode, chooser = tokens.encoder(vocabulary), random.Random(2)
+    text, tree = "", token_counts.CountTree.of("", encode)
+    for _ in range(1000):
+        place = chooser.choice([len(text), len(text), chooser.randint(0, len(text))])
+        edits = [(place, place, chooser.choice(["", " "]) + "new words " * chooser.randint(1, 12))]
+        edits += [(len(text) // 3, len(text) // 3 + 5, "x")] if chooser.random() < 0.3 else []
+        text, encoded = token_counts.edit_text(text, tree, edits, encode)
+        assert encoded <= 4 * token_counts.LONGEST * len(edits)
+    assert len(text) > 50_000 and tree.chars[1] == len(text) and tree.tokens[1] == len(ids_of(tokenizer, text))
+    assert len(tree.chars) < 4 * len(text) / token_counts.LEAF
+
+
 def test_recount_odd_rows(spark, odd_docs, tokenizer):
     shared = tokens.broadcast_vocabulary(spark)
     edits = F.expr("array(struct(0 as start, 1 as end, 'New ' as text), struct(9000 as start, 9999 as end, null as text))")
