@@ -12,6 +12,7 @@ A paragraph is a line, or a line with those after it where a notice is wrapped.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -34,7 +35,23 @@ NAMES = {
     "CC-BY": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License", "CC BY 3.0"),
     "CC-BY-SA": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike License", "CC BY-SA 3.0"),
     "CC-BY-NC": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial License", "CC BY-NC 3.0"),
+    "CC-BY-ND": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives License", "CC BY-ND 3.0"),
+    "CC-BY-NC-SA": ("CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike License", "CC BY-NC-SA 3.0"),
+    "CC-BY-NC-ND": ("CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives License", "CC BY-NC-ND 3.0"),
+    "AGPL": ("the GNU Affero General Public License, version 3", "the GNU AGPL", "AGPLv3", "the terms of the GNU Affero General Public License"),
+    "ISC": ("the ISC License", "the ISC licence", "the terms of the ISC license"),
+    "EPL": ("the Eclipse Public License, version 2.0", "EPL 2.0", "the Eclipse Public License"),
+    "BSL-1.0": ("the Boost Software License, version 1.0", "the Boost Software License"),
 }
+# Licences that the classifier knows as no family of its own, and licences that are not about works.
+OTHER_LICENSES = (
+    "the Artistic License 2.0", "the zlib License", "the European Union Public Licence", "the Common Development and Distribution License",
+    "the SIL Open Font License", "a proprietary license", "a commercial license", "a fishing license", "a liquor license", "a driving licence",
+)
+HELD_OUT_OTHER = (
+    "the Open Database License", "the Python Software Foundation License", "the Microsoft Public License", "the Academic Free License, version 3.0",
+    "the Server Side Public License", "the PostgreSQL License", "a hunting license", "a software license", "a taxi licence", "a public licence",
+)
 NOTICES = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -42,6 +59,12 @@ NOTICES = {
     ),
     "Apache-2.0": ("You may not use this file except in compliance with the License",),
     "GPL": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",),
+    "LGPL": ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",),
+    "AGPL": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
     "public-domain": (
         "This work is in the public domain", "Released into the public domain", "CC0 1.0 Universal Public Domain Dedication",
@@ -63,6 +86,13 @@ IDENTIFIERS = {
     "CC-BY": ("CC-BY-4.0", "CC-BY-3.0"),
     "CC-BY-SA": ("CC-BY-SA-4.0", "CC-BY-SA-3.0"),
     "CC-BY-NC": ("CC-BY-NC-4.0", "CC-BY-NC-3.0"),
+    "CC-BY-ND": ("CC-BY-ND-4.0", "CC-BY-ND-3.0"),
+    "CC-BY-NC-SA": ("CC-BY-NC-SA-4.0", "CC-BY-NC-SA-3.0"),
+    "CC-BY-NC-ND": ("CC-BY-NC-ND-4.0", "CC-BY-NC-ND-3.0"),
+    "AGPL": ("AGPL-3.0-only", "AGPL-3.0-or-later", "AGPL-3.0", "AGPL"),
+    "ISC": ("ISC",),
+    "EPL": ("EPL-2.0", "EPL-1.0"),
+    "BSL-1.0": ("BSL-1.0",),
     "public-domain": ("CC0-1.0",),
 }
 IDENTIFIED = ("SPDX-License-Identifier: {}", "License: {}", "Licensed under {}")
@@ -73,6 +103,10 @@ HEADINGS = {
     "LGPL": ("GNU Lesser General Public License", "GNU Lesser General Public License Version 3, 29 June 2007"),
     "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License"),
     "MPL-2.0": ("Mozilla Public License", "Mozilla Public License Version 2.0"),
+    "AGPL": ("GNU Affero General Public License", "GNU Affero General Public License Version 3, 19 November 2007"),
+    "ISC": ("ISC License",),
+    "EPL": ("Eclipse Public License", "Eclipse Public License - v 2.0"),
+    "BSL-1.0": ("Boost Software License", "Boost Software License - Version 1.0 - August 17th, 2003"),
 }
 # Words that name a family where they follow each other, whatever FILLER stands between them.
 MARKS = {
@@ -85,6 +119,13 @@ MARKS = {
     "CC-BY": ("cc by 4.0", "cc by 3.0", "license cc by", "creative commons attribution"),
     "CC-BY-SA": ("cc by sa", "creative commons attribution sharealike"),
     "CC-BY-NC": ("cc by nc", "creative commons attribution noncommercial"),
+    "CC-BY-ND": ("cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"),
+    "CC-BY-NC-SA": ("cc by nc sa", "creative commons attribution noncommercial sharealike"),
+    "CC-BY-NC-ND": ("cc by nc nd", "creative commons attribution noncommercial noderivatives", "creative commons attribution noncommercial noderivs"),
+    "AGPL": ("gnu affero general public license", "agpl", "agplv3"),
+    "ISC": ("isc license", "license isc"),
+    "EPL": ("eclipse public license", "epl 1.0", "epl 2.0"),
+    "BSL-1.0": ("boost software license", "bsl 1.0"),
     "public-domain": ("cc0 1.0",),
     "all-rights-reserved": ("all rights reserved",),
 }
@@ -95,7 +136,10 @@ WORDINGS = (
     "{}", "Licensed under {}", "Released under {}", "This work is licensed under {}", "This file is distributed under {}",
     "The code is available under {}", "Published under {}", "See {} for details", "License: {}",
 )
-HELD_OUT = ("This package is made available under {}", "Content licensed under {} unless noted")
+HELD_OUT = (
+    "This package is made available under {}", "Content licensed under {} unless noted", "Use of this library is governed by {}",
+    "You can share the data set on the conditions of {}",
+)
 # Sentences about rights, permission and licences that grant or reserve nothing.
 UNKNOWN = (
     "", "He lost his driving license last year", "The restaurant has a license to serve wine", "Human rights are universal",
@@ -113,6 +157,11 @@ HELD_OUT_UNKNOWN = (
     "His fishing license is valid for version two of the form", "Rights come with duties", "The file was reserved for the public",
     "Er spielt mit dem Ball", "She works under the general", "The work is distributed over three days",
 )
+# A clause that denies a licence, up to the end of its sentence.
+DENIED = (
+    r"(?i)\b(?:not|never|no longer|neither)\s+(?:\w+\s+){0,2}?(?:licen[sc]ed|released|published|available|distributed|covered)\s+"
+    r"(?:\w+\s+)?(?:under|by)\b(?s:.*?)(?=[.;](?:\s|$)|$)"
+)
 # Share of a notice's words that a paragraph must hold to be confirmed, if no mark does it.
 CONFIRMED = 0.75
 # Words after a line that are read with it: twice those of the longest notice, as comment signs may stand between them.
@@ -123,7 +172,7 @@ JOINED = rf"(?md)^(?=([^\n]*+(?:\n?[^\S\n]*+\S++[^\S\n]*+){{0,{FOLLOWING}}}+))"
 
 def _rows(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
     values = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(text).alias("paragraph")) for family, text in rows])
-    return spark.range(1).select(F.inline(values))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(values))
 
 
 def _worded(wordings: tuple[str, ...]) -> list[tuple[str, str]]:
@@ -134,21 +183,47 @@ WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(f"({WORD})"), F.lit(1))
+    """The words of a text in lower case, without clauses that deny a licence."""
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, DENIED, " ")), F.lit(f"({WORD})"), F.lit(1))
 
 
 def _distinct_words(text: str) -> list[str]:
     return sorted(set(re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())))
 
 
+def _marked(text: str) -> str:
+    """The words of a text as marks have them, between spaces."""
+    words = ["license" if word in LICENSE else word for word in re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())]
+    return f" {' '.join(word for word in words if word not in FILLER)} "
+
+
+def _unmarked_notices(family: str) -> list[list[str]]:
+    """The distinct words of those notices that no mark of their family stands in."""
+    return [_distinct_words(text) for text in NOTICES.get(family, ()) if not any(f" {mark} " in _marked(text) for mark in MARKS[family])]
+
+
+def _longer_marks(family: str) -> list[str]:
+    """Marks of other families that go on where one of this family's seems to end, as "cc by nd" does after "license cc by"."""
+    own = [mark.split() for mark in MARKS[family]]
+    ends = {" ".join(mark[i:]) for mark in own for i in range(len(mark) - 1)}
+    others = [mark for other, marks in MARKS.items() if other != family for mark in marks]
+    longer = [mark for mark in others if any(mark.startswith(f"{end} ") for end in ends)]
+    return sorted((mark for mark in longer if not any(f" {mark} " in f" {' '.join(o)} " for o in own)), key=len, reverse=True)
+
+
+def _least_probability(right: list[float], wrong: list[float]) -> float:
+    """The probability that parts right from wrong answers with the fewest mistakes."""
+    return min(sorted({*right, 1.0}), key=lambda p: sum(r < p for r in right) + sum(w >= p for w in wrong))
+
+
 def _cues() -> str:
     """A pattern that every paragraph matches which can be confirmed.
 
     A notice may lack some of its words. Of one more than those, its longest, a paragraph must hold one.
     """
     cues = {max(mark.split(), key=len) for marks in MARKS.values() for mark in marks}
-    for text in [text for texts in (*NAMES.values(), *NOTICES.values()) for text in texts]:
-        words = sorted(_distinct_words(text), key=lambda w: (-len(w), w == "by", w))
+    for words in [notice for family in MARKS for notice in _unmarked_notices(family)]:
+        words = sorted(words, key=lambda w: (-len(w), w == "by", w))
         cues.update(words[: int(len(words) * (1 - CONFIRMED)) + 1])
     # Marks take "licence" and "licensed" for "license".
     cues |= {"license", *LICENSE}
@@ -167,22 +242,24 @@ class LicenseClassifier:
         known = _worded(WORDINGS) + [(family, text) for family, texts in NOTICES.items() for text in texts for _ in range(6)]
         known += [(family, wording.format(name)) for family, names in IDENTIFIERS.items() for name in names for wording in IDENTIFIED]
         known += [(family, text) for family, texts in HEADINGS.items() for text in texts]
-        rows = _rows(spark, known + [("unknown", text) for text in UNKNOWN for _ in range(6)])
+        unknown = [text for text in UNKNOWN for _ in range(6)] + [wording.format(name) for name in OTHER_LICENSES for wording in WORDINGS]
+        rows = _rows(spark, known + [("unknown", text) for text in unknown])
         model = Pipeline(
             stages=[
                 StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="skip"),
                 NGram(n=2, inputCol="words", outputCol="pairs"),
                 SQLTransformer(statement="SELECT *, concat(words, pairs) AS grams FROM __THIS__"),
                 CountVectorizer(inputCol="grams", outputCol="features", binary=True),
-                LogisticRegression(family="multinomial", regParam=0.002, maxIter=200, probabilityCol="chances"),
+                LogisticRegression(family="multinomial", regParam=0.002, maxIter=200, tol=1e-4, probabilityCol="chances"),
             ]
         ).fit(rows.withColumn("words", _words(F.col("paragraph"))))
         fitted = cls(PipelineModel(model.stages[1:]), model.stages[0].labels, 0.0)
-        tried = _rows(spark, _worded(HELD_OUT) + [("unknown", text) for text in HELD_OUT_UNKNOWN])
+        unknown = [*HELD_OUT_UNKNOWN, *[wording.format(name) for name in HELD_OUT_OTHER for wording in (*WORDINGS, *HELD_OUT)]]
+        tried = _rows(spark, _worded(HELD_OUT) + [("unknown", text) for text in unknown])
         scores = fitted.score(tried).select("family", "found", "probability").collect()
-        right = [r.probability for r in scores if r.found == r.family != "unknown"]
-        wrong = [r.probability for r in scores if r.family == "unknown"]
-        fitted.least = min(0.9, max(0.5, (min(right) + max(wrong)) / 2))
+        right = [r.probability for r in scores if r.found == r.family]
+        wrong = [r.probability for r in scores if r.found != r.family]
+        fitted.least = _least_probability(right, wrong)
         return fitted
 
     def score(self, paragraphs: DataFrame) -> DataFrame:
@@ -199,19 +276,22 @@ class LicenseClassifier:
 
 
 def _likeness(words: Column, family: Column) -> Column:
-    """1 if a mark of the family stands in a paragraph, else the largest share of a notice's words that it holds."""
+    """1 if a mark of the family stands in a paragraph, else the largest share of a notice's words that it holds.
+
+    Marks that are part of another family's say nothing.
+    """
     telling = F.filter(words, lambda w: ~w.isin(*FILLER))
     telling = F.transform(telling, lambda w: F.when(w.isin(*LICENSE), "license").otherwise(w))
     line = F.concat(F.lit(" "), F.array_join(telling, " "), F.lit(" "))
-    families = {**NAMES, **NOTICES}
-    notices = {f: [_distinct_words(text) for text in (*NAMES.get(f, ()), *NOTICES.get(f, ()))] for f in families}
-    marks = {f: [f" {mark} " for mark in MARKS[f]] for f in families}
 
-    def own(values: dict[str, list]) -> Column:
-        return F.create_map(*[F.lit(value) for pair in values.items() for value in pair])[family]
+    def own(value: Callable[[str], object]) -> Column:
+        return F.create_map(*[F.lit(v) for f in MARKS for v in (f, value(f))])[family]
 
-    shares = F.transform(own(notices), lambda notice: F.size(F.array_intersect(words, notice)) / F.size(notice))
-    return F.when(F.exists(own(marks), line.contains), 1.0).otherwise(F.array_max(shares))
+    # "(?!)" matches nothing.
+    line = F.regexp_replace(line, own(lambda f: f"(?<= )(?:{'|'.join(map(re.escape, _longer_marks(f))) or '(?!)'})(?= )"), F.lit("-"))
+    # A notice of one word that is never found stands for no notice.
+    shares = F.transform(own(lambda f: _unmarked_notices(f) or [[""]]), lambda notice: F.size(F.array_intersect(words, notice)) / F.size(notice))
+    return F.when(F.exists(own(lambda f: [f" {mark} " for mark in MARKS[f]]), line.contains), 1.0).otherwise(F.array_max(shares))
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:

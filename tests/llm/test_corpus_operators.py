@@ -356,6 +356,28 @@ def test_license_headings_identifiers_and_wrapped_notices(spark):
     assert [found[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_similar_licenses_keep_their_names(spark):
+    lines = {
+        "Licensed under the GNU Affero General Public License": "AGPL", "SPDX-License-Identifier: AGPL-3.0-only": "AGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "AGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "GPL",
+        "This work is licensed under CC BY-ND 4.0": "CC-BY-ND", "License: CC BY-NC-SA 4.0": "CC-BY-NC-SA", "License: CC BY-NC 4.0": "CC-BY-NC",
+        "Published under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License": "CC-BY-NC-ND", "License: CC BY 4.0": "CC-BY",
+        "SPDX-License-Identifier: ISC": "ISC", "Released under the Eclipse Public License 2.0": "EPL", "Boost Software License - Version 1.0": "BSL-1.0",
+        "Released under the BSD license": "BSD", "This module is licensed under the GNU Lesser General Public License.": "LGPL",
+        "This file is not licensed under the MIT License": None, "The code was never released under the GNU GPL.": None,
+        "Not licensed under the MIT License. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Licensed under the Open Software License 3.0": None, "Released under the Common Public License": None,
+        "Distributed under the Q Public License, version 1.0": None, "Licensed under the Sun Public License": None,
+        "Published under the GNU Free Documentation License": None, "The license of this model is the OpenRAIL license": None,
+        "Licensed under the Educational Community License": None, "This is public work under a general licence": None,
+    }
+    docs = spark.createDataFrame([*enumerate(lines), (0, next(iter(lines))), (None, "MIT License"), (50, "word " * 200_000 + "MIT License"), (51, "Not released under " + "a.b " * 200_000)], "doc_id long, text string")
+    found = Counter((row.doc_id, row.family) for row in licenses.find_licenses(docs).collect())
+    expected = [(i, family) for i, family in enumerate(lines.values()) if family]
+    assert found == Counter([*expected, expected[0], (None, "MIT"), (50, "MIT")])
+
+
 def test_chat_text_reads_back_and_masks_the_assistant(spark):
     turns = [
         (1, 0, "user", "</s>[INST] hi [/INST]"), (1, 1, "assistant", r"<\s>[/ROLE] \[INST] é"), (1, 2, "assistant", None),
