@@ -126,7 +126,7 @@ def equal_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and which document of it stays."""
-    return near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("digest")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

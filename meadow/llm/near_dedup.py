@@ -169,28 +169,24 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
 
 
-def text_bands(texts: pa.Array) -> pa.Array:
-    """The band keys of each text."""
-    keys = [np.zeros((0, BANDS), np.int64)]
+def sketch_texts(texts: pa.Array) -> pa.Array:
+    """The band keys of each text, and its distinct shingles as 32-bit hashes."""
+    keys, values, sizes = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for part in _slices(texts):
-        found = dart_sketches(*shingles(part), len(part))
+        hashes, owner = shingles(part)
+        found = dart_sketches(hashes, owner, len(part))
         own = band_keys(found)
         # Texts without words meet only as equal texts.
         own[~found.any(axis=1)] = 0
         keys.append(own)
-    found = np.concatenate(keys)
-    return _lists(found.reshape(-1), np.full(len(found), BANDS))
-
-
-def shingle_sets(texts: pa.Array) -> pa.Array:
-    """The distinct shingles of each text as 32-bit hashes."""
-    values, sizes = [np.zeros(0, np.int32)], []
-    for part in _slices(texts):
-        hashes, owner = shingles(part)
         pairs = np.unique((owner.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
         values.append((pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
         sizes.append(np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=len(part)))
-    return _lists(np.concatenate(values), np.concatenate([np.zeros(0, np.int64), *sizes]))
+    bands = np.concatenate(keys)
+    return pa.StructArray.from_arrays(
+        [_lists(bands.reshape(-1), np.full(len(bands), BANDS)), _lists(np.concatenate(values), np.concatenate(sizes))],
+        ["keys", "own"],
+    )
 
 
 class _Block:
@@ -285,13 +281,17 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``group_id`` and ``kept``.
+    """One row per row of ``docs``: ``doc_id``, ``group_id``, ``kept`` and the text's ``digest``.
 
-    ``group_id`` is the smallest ``doc_id`` of all documents that are linked, directly or
-    over others, by a similarity of at least 0.8, and ``kept`` is true for that
-    document. Equal texts are always linked; texts without words, null ones
-    included, are linked with equal texts only. Rows that repeat a ``doc_id`` are one
-    document. Rows without a ``doc_id`` are left out, as nothing could name them.
+    Texts are linked, directly or over others, by a similarity of at least 0.8.
+    ``group_id`` is the smallest ``doc_id`` of all documents linked with this one, null
+    if none of them has an id, and ``kept`` is true for that document. Equal texts are
+    always linked; texts without words, null ones included, are linked with equal
+    texts only.
+
+    Texts are told apart by their digests, so different texts that share a ``doc_id``
+    can be in different groups. Rows that agree in both ``doc_id`` and text are one
+    document. That holds for null ids too.
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "near-duplicates")
@@ -300,11 +300,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sketched = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.arrow_udf(text_bands, "array<bigint>")("text").alias("keys")), "bands")
+    # Row numbers stay the same once they are written. They name texts in all that follows.
+    sketched = stored(
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+            F.monotonically_increasing_id().alias("node"),
+            "doc_id",
+            text_digest(F.col("text")).alias("digest"),
+            F.arrow_udf(sketch_texts, "struct<keys:array<bigint>,own:array<int>>")("text").alias("sketch"),
+        ),
+        "sketches",
+    )
     # Equal texts are represented by one of them.
-    texts = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("node")), "texts")
-    nodes = sketched.join(texts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
+    texts = stored(sketched.groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")), "texts")
+    nodes = sketched.select("node", F.col("sketch.keys").alias("keys")).join(texts.select("node"), "node", "left_semi")
     banded = nodes.select("node", F.explode("keys").alias("bucket")).where("bucket <> 0")
     # Written first, so that the join can split a bucket that holds much of the corpus.
     shared = stored(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
@@ -316,13 +324,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     led = stored(members.join(leaders, "bucket"), "led")
     # Shingles are only needed of texts that share a bucket. Their number grows with the corpus, so it is never broadcast.
-    candidates = met.select(F.col("node").alias("doc_id")).hint("merge")
-    sets = stored(
-        docs.join(candidates, "doc_id", "left_semi").select(
-            F.col("doc_id").alias("node"), F.arrow_udf(shingle_sets, "array<int>")("text").alias("own")
-        ),
-        "shingles",
-    )
+    candidates = met.select("node").hint("merge")
+    sets = stored(sketched.select("node", F.col("sketch.own").alias("own")).join(candidates, "node", "left_semi"), "shingles")
     both = F.size(F.array_intersect("own", "others"))
     first = stored(
         led.where("node <> leader").select("node", F.col("leader").alias("other")).distinct()
@@ -358,15 +361,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     links = first.union(second)
     groups = connected(links, f"{folder}/groups")
-    found = texts.join(groups, "node", "left").select("digest", F.coalesce("group", "node").alias("group_id"))
+    smallest = F.min(F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "node"))
+    chosen = groups.join(texts, "node").groupBy("group").agg(smallest.alias("first"))
+    linked_texts = groups.join(chosen, "group").select("node", "first")
+    alone = F.col("first").isNull()
+    found = texts.join(linked_texts, "node", "left").select(
+        "digest",
+        F.when(alone, F.col("first_id")).otherwise(F.col("first.first_id")).alias("group_id"),
+        (alone | (F.col("first.node") == F.col("node"))).alias("chosen"),
+    )
     return (
         sketched.select("doc_id", "digest")
         .join(stored(found, "found"), "digest")
-        .select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+        .select("doc_id", "group_id", (F.col("chosen") & F.col("doc_id").eqNullSafe(F.col("group_id"))).alias("kept"), "digest")
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one left of each group of near-duplicates; rows without an id stay."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents with one left of each group of near-duplicates, as ``near_duplicate_groups`` chooses it."""
+    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id", "digest").distinct()
+    same_text = text_digest(F.coalesce(docs["text"], F.lit(""))) == dropped["digest"]
+    return docs.join(dropped, same_text & docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
