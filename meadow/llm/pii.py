@@ -1,10 +1,11 @@
 """Find personal data in texts, disguised or not, and say where it stands.
 
 Plain e-mail addresses, IP addresses, card numbers and phone numbers are found in
-the text as it is. A second pass reads a normalised copy: look-alike letters and
-full-width characters become ASCII, spelled digits become digits, and "at" and
-"dot" between parts of an address become signs. What it finds is mapped back to
-the characters of the source. Copies without any disguise are not made.
+the text as it is. A second pass reads a normalised copy: look-alike, full-width and
+mathematical letters become ASCII, invisible characters go, spelled digits become
+digits, and "at" and "dot" between parts of an address become signs, as do their
+HTML codes. What it finds is mapped back to the characters of the source. Copies
+without any disguise are not made.
 
 Spans are in code points, with the end exclusive.
 """
@@ -12,6 +13,7 @@ Spans are in code points, with the end exclusive.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -28,23 +30,33 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# Circled letters, and the letters and digits of mathematical alphabets.
+STYLED = [*range(0x24B6, 0x24EA), *range(0x1D400, 0x1D800)]
 # Look-alikes of Latin letters, each above the letter that it is taken for.
 LOOKALIKES = str.maketrans(
     "аеорсухіјѕԁһԛԝАВЕКМНОРСТХІЈЅοαινρτυκΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
     "aeopcyxijsdhqwABEKMHOPCTXIJSoaivptukABEZHIKMNOPTYX",
-) | {0xFF01 + i: 0x21 + i for i in range(94)}
+) | {0xFF01 + i: 0x21 + i for i in range(94)} | {i: c for i in STYLED if (c := unicodedata.normalize("NFKC", chr(i))).isascii()}
+# Zero-width characters, the byte order mark and the soft hyphen.
+INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff\u00ad"
 DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())}
 _DIGIT = "(?:" + "|".join(DIGITS) + ")"
 _DOT = r"(?:\.|\s?[\[({<]\s?dot\s?[\])}>]\s?|\sdot\s)"
+# "look_at_this.py" is no address, so a whole domain after "_at_" must end in one of these.
+_ENDING = "(?:com|org|net|edu|gov|info)"
 DISGUISE = re.compile(
-    rf"(?P<at>\s?[\[({{<]\s?at\s?[\])}}>]\s?|(?<=\S)\sat\s(?=[\w-]+\s?[\[({{<]?\s?dot\b))"
-    rf"|(?P<dot>\s?[\[({{<]\s?dot\s?[\])}}>]\s?|(?<=\w)\sdot\s(?=\w))"
-    rf"|(?P<bare>(?<=\S)\sat\s(?=(?:[a-z0-9-]+{_DOT})+[a-z]{{2,}}\b))"
-    rf"|(?P<digits>\b(?:plus[ -])?{_DIGIT}(?:[ -]{_DIGIT})+\b)",
+    rf"(?P<at>\s?[\[({{<]\s?at\s?[\])}}>]\s?|(?<=\S)\sat\s(?=[\w-]+\s?[\[({{<]?\s?dot\b)|&(?:\#64|\#x40|commat);"
+    rf"|(?<=[a-z0-9])_at_(?=[a-z0-9-]+_dot_|(?:[a-z0-9-]+\.)+{_ENDING}\b))"
+    rf"|(?P<dot>\s?[\[({{<]\s?dot\s?[\])}}>]\s?|(?<=\w)\sdot\s(?=\w)|&(?:\#46|\#x2e|period);|(?<=[a-z0-9])_dot_(?=[a-z0-9]))"
+    rf"|(?P<bare>(?<=\S)\s(?:at|@)\s(?=(?:[a-z0-9-]+{_DOT})+[a-z]{{2,}}\b))"
+    rf"|(?P<digits>\b(?:plus[ -])?{_DIGIT}(?:[ -]{_DIGIT})+\b)"
+    rf"|(?P<invisible>[{INVISIBLE}]+)",
     re.IGNORECASE,
 )
 MAYBE_DISGUISED = re.compile(
-    rf"[\[({{<\s](?:\s?(?:at|dot)\s?[\])}}>]|dot\s|at\s[a-z0-9-]+\.[a-z0-9])|\b{_DIGIT}[ -]{_DIGIT}\b", re.IGNORECASE
+    rf"[\[({{<\s](?:\s?(?:at|dot)\s?[\])}}>]|dot\s|(?:at|@)\s[a-z0-9-]+\.[a-z0-9])|\b{_DIGIT}[ -]{_DIGIT}\b"
+    r"|_(?:at|dot)_|&(?:\#64|\#x40|commat|\#46|\#x2e|period);",
+    re.IGNORECASE,
 )
 # Words before a mailbox name, and words that are none though they stand before "at" and a domain.
 CONTACT = frozenset("mail email e-mail mailto contact write reach ask address reply send sent from cc".split())
@@ -52,7 +64,7 @@ NO_MAILBOX = frozenset(
     "a all and are available be details e.g found go her here hosted him i.e is it look looked looking looks me more now online or"
     " page read see site start that them there this up us visit was web website you".split()
 )
-FOREIGN = re.compile("[Ͱ-ԯ！-～]")
+FOREIGN = re.compile(f"[Ͱ-ԯ！-～Ⓐ-ⓩ\U0001d400-\U0001d7ff{INVISIBLE}]")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -92,13 +104,13 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _ends_in_mailbox(line: str) -> bool:
-    """Whether the last word before a bare "at" is a mailbox name rather than prose such as "look at example.com".
+def _ends_in_mailbox(words: list[str]) -> bool:
+    """Whether the last word of a line before a bare "at" is a mailbox name rather than prose such as "look at example.com".
 
     It is one if it has a digit, dot or underscore inside, follows a word such as "mail" or
     "write to", or begins the line in lower case.
     """
-    *before, name = line.split()
+    *before, name = words
     name = name.lstrip("<([\"':")
     if not name or not LOCAL_PART.issuperset(name) or not name[0].isalpha() or name.lower().strip(".") in NO_MAILBOX:
         return False
@@ -122,14 +134,19 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
         length += len(part)
 
     text = text.translate(LOOKALIKES)
+    # The last words of the line, as far as it has been read for a bare "at".
+    words, read = [], 0
     for found in DISGUISE.finditer(text):
-        if found["bare"] and not _ends_in_mailbox(text[max(text.rfind("\n", 0, found.start()) + 1, found.start() - 200) : found.start()]):
-            continue
+        if found["bare"]:
+            *earlier, line = text[read : found.start()].rsplit("\n", 1)
+            words, read = [*([] if earlier else words), *line.split()][-8:], found.start()
+            if not _ends_in_mailbox(words):
+                continue
         keep(text[done : found.start()], done)
         if found["digits"]:
             for word in re.finditer(r"[a-z]+", found[0], re.IGNORECASE):
                 keep(DIGITS.get(word[0].lower(), "+"), found.start() + word.start())
-        else:
+        elif not found["invisible"]:
             keep("@" if found["at"] or found["bare"] else ".", found.start())
         done = found.end()
     keep(text[done:], done)
@@ -154,7 +171,7 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
         if part < len(places) and places[part] == end:
             last = max(last, sources[part])
         first = source(start)
-        while last > first and text[last - 1].isspace():
+        while last > first and (text[last - 1].isspace() or text[last - 1] in INVISIBLE):
             last -= 1
         if not any(k == kind and s <= first and last <= e for s, k, e in plain):
             found.append((first, kind, last))

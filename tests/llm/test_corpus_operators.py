@@ -232,8 +232,25 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
 
 def test_near_duplicates_odd_rows(odd_docs, empty_docs):
     found = {row.doc_id: row.group_id for row in near_dedup.near_duplicate_groups(odd_docs).collect()}
-    assert set(found) == set(range(len(ODD_TEXTS))) and found[1] == 0 and found[5] == 4
-    assert near_dedup.near_duplicate_groups(empty_docs).count() == 0
+    assert set(found) == {*range(len(ODD_TEXTS)), None} and found[1] == 0 and found[5] == 4 and found[None] is None
+    assert near_dedup.near_duplicate_groups(empty_docs).count() == near_dedup.drop_near_duplicates(empty_docs).count() == 0
+
+
+def test_near_duplicates_are_told_apart_by_text(spark):
+    one, other, nameless = (" ".join(f"{word}{i}" for i in range(60)) for word in "abc")
+    rows = [
+        (3, one), (5, one + " more"), (5, other), (7, other + " more"), (7, None),
+        (None, nameless), (None, nameless + " more"), (None, other + " most"),
+    ]
+    docs = spark.createDataFrame([(*row, "own column") for row in rows], "doc_id long, text string, digest string")
+    digests = {row.digest: row.text for row in docs.select(exact_dedup.text_digest(F.coalesce("text", F.lit(""))).alias("digest"), "text").collect()}
+    found = {(row.doc_id, digests[row.digest]): (row.group_id, row.kept) for row in near_dedup.near_duplicate_groups(docs).collect()}
+    assert [found[row][0] for row in rows] == [3, 3, 5, 5, 7, None, None, 5]
+    assert sum(kept for _, kept in found.values()) == 4
+    left = near_dedup.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    kept = [(row.doc_id, row.text) for row in left.collect()]
+    assert len(kept) == 4 and {(3, one), (5, other), (7, None)} < set(kept)
 
 
 def test_sketches_agree_as_often_as_weighted_sets():
@@ -256,6 +273,13 @@ CONTACTS = [
     ("look at example.com", []), ("The server at example.com is down. Contact us at example.com", []),
     ("We met at 10.30 and looked at docs.example.org", []), ("Documentation at docs.example.org", []),
     ("аnn@example.com", [("email", "аnn@example.com"), ("email", "nn@example.com")]),
+    ("ann@exam\u200bple.com\u200b now", [("email", "ann@exam\u200bple.com")]),
+    ("ann.lee&#64;example&#46;com", [("email", "ann.lee&#64;example&#46;com")]),
+    ("𝐚𝐧𝐧@𝓮𝔁𝓪𝓶𝓹𝓵𝓮.com", [("email", "𝐚𝐧𝐧@𝓮𝔁𝓪𝓶𝓹𝓵𝓮.com")]),
+    ("ann_at_example.com or ann_lee_at_example_dot_org", [("email", "ann_at_example.com"), ("email", "ann_lee_at_example_dot_org")]),
+    ("import look_at_this.py and vec_dot_product", []),
+    ("mail ann @ example.com", [("email", "ann @ example.com")]), ("Lunch @ example.com", []),
+    ("long " * 100 + "mail ann at example.com, not her at example.org", [("email", "ann at example.com")]),
     ("server 10.0.0.255 not 10.0.0.256", [("ip", "10.0.0.255")]),
     ("card 4111 1111 1111 1111.", [("card", "4111 1111 1111 1111")]),
     ("call +1 (555) 010-9999", [("phone", "+1 (555) 010-9999")]),
