@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 from meadow.operators.item_sets import frequent_sets
 from meadow.operators.reachability import click_depths, mutual_groups
@@ -52,6 +53,24 @@ def test_mutual_groups_equal_pairwise_reachability(spark, scratch_dir):
     assert {tuple(r) for r in mutual_groups(rows, f"{scratch_dir}/mutual").collect()} == expected
 
 
+def test_rounds_of_mutual_groups_write_each_page_name_once(spark, scratch_dir):
+    # Names that don't compress, so that files show how often they were written.
+    names = [f"p{random.Random(i).getrandbits(8000):x}" for i in range(500)]
+    edges = [(names[i], names[(i * 7 + step) % 500]) for i in range(500) for step in (1, 2)] + [(names[0], "end"), ("end", "last")]
+    groups = mutual_groups(spark.createDataFrame(edges, EDGES), f"{scratch_dir}/names").collect()
+    assert {r.group_size for r in groups if r.page not in ("end", "last")} == {500}
+    written = sum(f.stat().st_size for f in Path(f"{scratch_dir}/names").rglob("*.parquet"))
+    assert written < 2 * sum(map(len, names))
+
+
+def test_mutual_groups_with_the_links_of_a_page_in_several_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("meadow.operators.reachability.DEFAULT_CHUNK", 3)
+    edges = [("hub", f"p{i}") for i in range(20)] + [(f"p{i}", "hub") for i in range(0, 20, 2)] + [("a", "b"), ("b", "a"), ("b", "hub")]
+    groups = {tuple(r) for r in mutual_groups(spark.createDataFrame(edges, EDGES), f"{scratch_dir}/hub").collect()}
+    together = {(p, "hub", 11) for p in ("hub", *[f"p{i}" for i in range(0, 20, 2)])}
+    assert groups == together | {("a", "a", 2), ("b", "a", 2)} | {(f"p{i}", f"p{i}", 1) for i in range(1, 20, 2)}
+
+
 def test_frequent_sets_equal_a_count_of_all_sets(spark, scratch_dir):
     chooser = random.Random(5)
     baskets = {f"o{i}": {f"i{int(chooser.random() ** 2 * 9)}" for _ in range(chooser.randint(1, 7))} for i in range(200)}
