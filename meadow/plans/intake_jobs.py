@@ -90,7 +90,7 @@ def csv_kmeans_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "csv_kmeans_clustering")
     definition = clustering.kmeans_pipeline(MEASURES, label="species")
     persistence.save(definition, f"{folder}/pipeline", overwrite=True)
-    fitted = definition.fit(rows)
+    fitted = definition.fit(clustering.dealt_out(rows, (*MEASURES, "species")))
     persistence.save(fitted, f"{folder}/model", overwrite=True)
     assigned = fitted.transform(rows).select(
         "file_name", "line_no", "species", F.col("cluster").cast("int").alias("cluster")

@@ -204,3 +204,16 @@ def test_cost_by_k_equals_kmeans_training_cost(spark, tiny_dir):
         fitted = clustering.kmeans_pipeline(jobs.MEASURES, label="species", k=k).fit(rows)
         assert row.rows == n
         assert row.cost == pytest.approx(clustering.cluster_model(fitted).summary.trainingCost, rel=1e-9)
+
+
+def test_kmeans_rows_are_dealt_out_evenly_and_fits_repeat(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "ROWS_PER_TASK", 200)
+    columns = ("a", "b", "kind")
+    together = spark.range(1900).selectExpr("id % 97 / 7.0D + 1 a", "id % 89 * 1.0D b", "string(id % 3) kind", "id").coalesce(1)
+    dealt = clustering.dealt_out(together, columns)
+    parts = [len(part) for part in dealt.rdd.glom().collect()]
+    assert len(parts) == 10 and max(parts) <= 200
+    assert Counter(map(tuple, dealt.collect())) == Counter(map(tuple, together.select(*columns).collect()))
+    fits = [clustering.kmeans_pipeline(("a", "b"), label="kind").fit(clustering.dealt_out(together, columns)) for _ in range(2)]
+    first, again = ([c.tolist() for c in clustering.cluster_model(f).clusterCenters()] for f in fits)
+    assert first == [pytest.approx(c) for c in again]
