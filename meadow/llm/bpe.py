@@ -72,6 +72,11 @@ class Encoding:
         for sizes in self.lengths.values():
             sizes += [3, 2, 1]
         self.size = max(self.bytes) + 1
+        # The bytes of all tokens in a row, where each token's start and how many there are; -1 for an id without a token.
+        tokens = [self.bytes.get(i) for i in range(self.size)]
+        self.all_bytes = np.frombuffer(b"".join(t or b"" for t in tokens), np.uint8)
+        self.sizes = np.array([-1 if t is None else len(t) for t in tokens], dtype=np.int32)
+        self.starts = np.cumsum(np.maximum(self.sizes, 0), dtype=np.int32) - self.sizes
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
         # Ranks by the ids of a pair in one number, in order; the last entry is above all pairs.
         ranked = sorted((a * (self.size + 1) + b, rank) for (a, b), rank in self.merges.items())
@@ -217,8 +222,15 @@ class Encoding:
             encoded.append(b"".join(x for pair in zip(ids, [*marks, b""]) for x in pair))
         return encoded
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids; one that the vocabulary lacks is an error."""
+        # Unsigned, so that a negative id is out of range.
+        ids = np.asarray(ids, dtype=np.int32).view(np.uint32)
+        sizes = self.sizes[ids]
+        before = np.cumsum(sizes, dtype=np.int32) - sizes
+        places = np.repeat(self.starts[ids] - before, sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.all_bytes[places].tobytes().decode("utf-8", "replace")
 
 
 @functools.lru_cache(maxsize=2)
@@ -255,6 +267,6 @@ def decode_ids(ids: Column, vocabulary: Broadcast[str]) -> Column:
         decode = encoding(vocabulary.value).decode
         values, borders = np.asarray(lists.values), np.asarray(lists.offsets)
         spans = zip(borders, borders[1:], lists.is_valid().to_pylist())
-        return pa.array([decode(values[a:b].tolist()) if valid else None for a, b, valid in spans], pa.string())
+        return pa.array([decode(values[a:b]) if valid else None for a, b, valid in spans], pa.string())
 
     return text(ids)
