@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -217,3 +218,21 @@ def test_kmeans_rows_are_dealt_out_evenly_and_fits_repeat(spark, monkeypatch):
     fits = [clustering.kmeans_pipeline(("a", "b"), label="kind").fit(clustering.dealt_out(together, columns)) for _ in range(2)]
     first, again = ([c.tolist() for c in clustering.cluster_model(f).clusterCenters()] for f in fits)
     assert first == [pytest.approx(c) for c in again]
+
+
+def test_reloaded_clusters_after_a_fit_in_small_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "ROWS_PER_TASK", 100)
+    measures = [f"1 + id * {step} % 31 / 5.0D AS {name}" for step, name in zip((3, 7, 11, 13), jobs.MEASURES)]
+    rows = spark.range(950).selectExpr("id AS specimen_id", *measures, "concat('kind ', id % 3) AS species")
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/specimens.parquet")
+    fit, largest = Pipeline.fit, []
+
+    def watched(self, dataset, params=None):
+        largest.append(max(len(part) for part in dataset.rdd.glom().collect()))
+        return fit(self, dataset, params)
+
+    monkeypatch.setattr(Pipeline, "fit", watched)
+    reloaded = {r.specimen_id: r.cluster for r in jobs.kmeans_model_reload_score(spark, scratch_dir).collect()}
+    assert len(largest) == 1 and largest[0] <= 110
+    assert reloaded == {r.specimen_id: r.cluster for r in jobs.specimen_kmeans(spark, scratch_dir).collect()}
+    assert len(reloaded) == 950
